@@ -111,9 +111,9 @@ def transaction_balance_check(lines: DataFrame) -> DataFrame:
     out = lines.groupBy("txid", normalized_currency().alias("currency")).agg(
         _count().alias("n_lines"),
         _count_if(F.col("amount").isNull()).alias("n_null_amounts"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast(TOTAL).alias("net_amount"),
+        F.sum("amount").cast(TOTAL).alias("net_amount"),
     )
-    return out.filter((F.col("net_amount") != 0) | (F.col("n_null_amounts") > 0))
+    return out.filter((F.coalesce(F.col("net_amount"), F.lit(0)) != 0) | (F.col("n_null_amounts") > 0))
 
 
 def currency_mix(lines: DataFrame) -> DataFrame:

@@ -34,3 +34,37 @@ def default_run(t: LedgerTables, run: str | None = None) -> str:
     if found is None:
         raise ValueError("no completed run with result lines")
     return found
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their own names.  These state what the jobs return and are used to test
+# them; the jobs themselves are DataFrame plans.
+
+
+def ymd_sql(col: str) -> str:
+    """SQL for strict year-month-day text to date (null unless the whole text is such a date)."""
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+            f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END")
+
+
+def utc_date_sql(col: str) -> str:
+    """SQL for the UTC calendar date of a timestamp with time zone."""
+    return f"CAST(timezone('UTC', {col}) AS DATE)"
+
+
+# Each analysis's latest completed run.
+LATEST_RUNS_SQL = """
+SELECT analysis_id, analysis_result_id FROM (
+  SELECT analysis_id, analysis_result_id,
+         row_number() OVER (PARTITION BY analysis_id
+                            ORDER BY completed_ts DESC, analysis_result_id DESC) AS rk
+  FROM analysis_runs WHERE status = 'COMPLETED' AND completed_ts IS NOT NULL) WHERE rk = 1
+"""
+
+# The newest completed run that has result lines (the jobs' default run).
+DEFAULT_RUN_SQL = """
+(SELECT analysis_result_id FROM analysis_runs
+ WHERE status = 'COMPLETED' AND completed_ts IS NOT NULL
+   AND analysis_result_id IN (SELECT analysis_result_id FROM result_lines)
+ ORDER BY completed_ts DESC, analysis_result_id DESC LIMIT 1)
+"""

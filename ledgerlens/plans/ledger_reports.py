@@ -11,7 +11,7 @@ from ledgerlens.operators import aggregations as agg
 from ledgerlens.operators import graph, joins, ordered
 from ledgerlens.operators.filters import filter_id_below, keyword_filter
 from ledgerlens.operators.scoring import score_ledger, with_account_stats, large_vs_account_mean
-from ledgerlens.plans.common import LedgerTables
+from ledgerlens.plans.common import LedgerTables, utc_date_sql
 
 LINE_ID = ["rowid", "source_id", "txid", "line_no"]
 DEFAULT_TXID_BOUND = 100000050000
@@ -243,3 +243,274 @@ def validate_ledger_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = LedgerTables(spark, tables_dir)
     return validation_report(t.journal_lines, t.source_files, t.accounts, t.fiscal_periods)
+
+
+# Reference SQL (DuckDB) for the jobs above; see ``ledgerlens.plans.common``.
+
+LEDGER_LINES_BELOW_TXID_SQL = f"SELECT * FROM journal_lines WHERE txid < {DEFAULT_TXID_BOUND}"
+
+KEYWORD_SEARCH_LINES_SQL = """
+SELECT rowid, source_id, txid, line_no, memo FROM journal_lines
+WHERE coalesce(contains(lower(memo), lower('zürich')), false)
+   OR coalesce(contains(lower(account), lower('zürich')), false)
+   OR coalesce(contains(lower(entered_by), lower('zürich')), false)
+   OR coalesce(contains(lower(source_system), lower('zürich')), false)
+"""
+
+WEEKEND_ENTRIES_SQL = f"""
+SELECT rowid, source_id, txid, line_no, entry_ts, entered_by,
+       CASE dayofweek({utc_date_sql('entry_ts')}) WHEN 6 THEN 'Saturday' ELSE 'Sunday' END AS weekday
+FROM journal_lines WHERE dayofweek({utc_date_sql('entry_ts')}) IN (0, 6)
+"""
+
+OFF_HOURS_ENTRIES_SQL = """
+SELECT rowid, source_id, txid, line_no, entry_ts, entered_by, CAST(hour(timezone('UTC', entry_ts)) AS INTEGER) AS hour
+FROM journal_lines WHERE hour(timezone('UTC', entry_ts)) < 8 OR hour(timezone('UTC', entry_ts)) >= 18
+"""
+
+BACKDATED_ENTRIES_SQL = f"""
+SELECT rowid, source_id, txid, line_no, effective_date, entry_ts,
+       CAST({utc_date_sql('entry_ts')} - effective_date AS INTEGER) AS days_late
+FROM journal_lines WHERE effective_date IS NOT NULL AND {utc_date_sql('entry_ts')} - effective_date > 30
+"""
+
+MONTH_END_ENTRIES_SQL = """
+SELECT company_code, strftime(effective_date, '%Y-%m') AS month, count(*) AS n_lines,
+       count(*) FILTER (WHERE effective_date = last_day(effective_date)) AS n_last_day,
+       count(*) FILTER (WHERE last_day(effective_date) - effective_date < 3) AS n_last3
+FROM journal_lines WHERE effective_date IS NOT NULL GROUP BY 1, 2
+"""
+
+ROUND_AMOUNT_ENTRIES_SQL = """
+SELECT rowid, source_id, txid, line_no, account, amount FROM journal_lines
+WHERE amount IS NOT NULL AND abs(amount) >= 1000 AND amount % 1000 = 0
+"""
+
+ACCOUNT_STATS_SQL = """
+SELECT account, count(*) AS n, sum(abs(amount)) AS t FROM journal_lines WHERE amount IS NOT NULL GROUP BY account
+"""
+
+LARGE_AMOUNT_VS_ACCOUNT_MEAN_SQL = f"""
+WITH s AS ({ACCOUNT_STATS_SQL})
+SELECT l.rowid, l.source_id, l.txid, l.line_no, l.account, l.amount, s.n AS account_n,
+       CAST(s.t AS DECIMAL(28,2)) AS account_abs_total
+FROM journal_lines l JOIN s ON s.account = l.account WHERE 5 * abs(l.amount) * s.n > 9 * s.t
+"""
+
+DUPLICATE_LINE_CANDIDATES_SQL = """
+SELECT company_code, account, amount, effective_date, count(*) AS n_lines, count(DISTINCT txid) AS n_txids,
+       list_sort(list(DISTINCT txid)) AS txids
+FROM journal_lines
+WHERE company_code IS NOT NULL AND account IS NOT NULL AND amount IS NOT NULL AND effective_date IS NOT NULL
+GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT txid) >= 2
+"""
+
+TRANSACTION_BALANCE_CHECK_SQL = """
+SELECT txid, upper(trim(currency)) AS currency, count(*) AS n_lines,
+       count(*) FILTER (WHERE amount IS NULL) AS n_null_amounts, CAST(sum(amount) AS DECIMAL(28,2)) AS net_amount
+FROM journal_lines GROUP BY 1, 2
+HAVING coalesce(sum(amount), 0) <> 0 OR count(*) FILTER (WHERE amount IS NULL) > 0
+"""
+
+CURRENCY_MIX_BY_COMPANY_SQL = """
+WITH c AS (
+  SELECT company_code, upper(trim(currency)) AS cur, count(*) AS n,
+         count(*) FILTER (WHERE currency <> upper(trim(currency))) AS nn
+  FROM journal_lines GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY company_code ORDER BY n DESC, cur) AS rk FROM c)
+SELECT company_code, sum(n) AS n_lines, count(*) AS n_currencies, max(cur) FILTER (WHERE rk = 1) AS main_currency,
+       sum(n) - max(n) FILTER (WHERE rk = 1) AS n_other, sum(nn) AS n_nonstandard
+FROM r GROUP BY company_code
+"""
+
+PREPARER_ACTIVITY_SQL = """
+SELECT entered_by, count(*) AS n_lines, count(DISTINCT txid) AS n_txids,
+       count(*) FILTER (WHERE source_system = 'manual') AS n_manual, count(DISTINCT company_code) AS n_companies,
+       min(entry_ts) AS first_entry, max(entry_ts) AS last_entry
+FROM journal_lines GROUP BY entered_by
+"""
+
+TRIAL_BALANCE_SQL = """
+SELECT company_code, account, CAST(year(effective_date) AS INTEGER) AS year,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(28,2)) AS debit,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(28,2)) AS credit,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS net, count(*) AS n_lines
+FROM journal_lines WHERE effective_date IS NOT NULL AND amount IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+BENFORD_FIRST_DIGIT_SQL = """
+WITH r AS (SELECT company_code, CAST(regexp_extract(CAST(abs(amount) AS VARCHAR), '[1-9]') AS INTEGER) AS d
+           FROM journal_lines WHERE amount IS NOT NULL AND amount <> 0),
+c AS (SELECT company_code, d, count(*) AS n FROM r GROUP BY 1, 2),
+t AS (SELECT company_code, sum(n) AS total FROM c GROUP BY 1),
+g AS (SELECT t.company_code, t.total, CAST(x.digit AS INTEGER) AS digit FROM t CROSS JOIN range(1, 10) AS x(digit))
+SELECT g.company_code, g.digit, coalesce(c.n, 0) AS n_lines, coalesce(c.n, 0) / g.total AS share,
+       log10(1 + 1 / g.digit) AS expected
+FROM g LEFT JOIN c ON c.company_code IS NOT DISTINCT FROM g.company_code AND c.d = g.digit
+"""
+
+TXID_SEQUENCE_GAPS_SQL = """
+SELECT a + 1 AS gap_start, b - 1 AS gap_end, b - a - 1 AS n_missing FROM (
+  SELECT txid AS a, lead(txid) OVER (ORDER BY txid) AS b
+  FROM (SELECT DISTINCT txid FROM journal_lines WHERE txid IS NOT NULL)) WHERE b - a > 1
+"""
+
+USER_ACCOUNT_NOVELTY_SQL = """
+WITH s AS (SELECT entered_by, min(entry_ts) AS st FROM journal_lines GROUP BY 1),
+f AS (SELECT entered_by, account, entry_ts, txid,
+             row_number() OVER (PARTITION BY entered_by, account ORDER BY entry_ts, txid) AS rk FROM journal_lines)
+SELECT f.entered_by, f.account, f.entry_ts AS first_entry, f.txid
+FROM f JOIN s ON s.entered_by = f.entered_by
+WHERE f.rk = 1 AND epoch_us(f.entry_ts) - epoch_us(s.st) >= CAST(90 AS BIGINT) * 86400 * 1000000
+"""
+
+ACCOUNT_PAIRS_SQL = """
+SELECT DISTINCT d.txid, d.account AS debit_account, c.account AS credit_account
+FROM journal_lines d JOIN journal_lines c ON c.txid = d.txid
+WHERE d.amount > 0 AND c.amount < 0
+"""
+
+ACCOUNT_PAIR_FLOWS_SQL = """
+WITH d AS (SELECT txid, account AS debit_account, sum(amount) AS pos FROM journal_lines WHERE amount > 0 GROUP BY 1, 2),
+c AS (SELECT DISTINCT txid, account AS credit_account FROM journal_lines WHERE amount < 0)
+SELECT debit_account, credit_account, count(*) AS n_txids, CAST(sum(pos) AS DECIMAL(28,2)) AS gross_debit
+FROM d JOIN c ON c.txid = d.txid GROUP BY 1, 2
+"""
+
+RARE_ACCOUNT_PAIRS_SQL = f"""
+WITH p AS ({ACCOUNT_PAIRS_SQL})
+SELECT debit_account, credit_account, count(*) AS n_txids, list_sort(list(txid)) AS txids
+FROM p GROUP BY 1, 2 HAVING count(*) <= 2
+"""
+
+TRANSACTION_ACCOUNT_COMPONENTS_SQL = """
+WITH RECURSIVE ta AS (SELECT DISTINCT txid, account FROM journal_lines WHERE account IS NOT NULL),
+e AS (SELECT DISTINCT a.account AS src, b.account AS dst FROM ta a JOIN ta b ON a.txid = b.txid),
+reach(account, lbl) AS (
+  SELECT DISTINCT account, account FROM ta
+  UNION
+  SELECT e.src, reach.lbl FROM reach JOIN e ON e.dst = reach.account),
+comp AS (SELECT account, min(lbl) AS component FROM reach GROUP BY account)
+SELECT account, component, count(*) OVER (PARTITION BY component) AS n_accounts FROM comp
+"""
+
+SCORE_LEDGER_RULES_SQL = f"""
+WITH s AS ({ACCOUNT_STATS_SQL}),
+f AS (
+  SELECT l.rowid, l.source_id, l.txid, l.line_no,
+         coalesce(dayofweek(l.effective_date) IN (0, 6), false) AS wk,
+         coalesce(l.effective_date = last_day(l.effective_date), false) AS me,
+         coalesce(l.amount < 0, false) AS neg,
+         coalesce(5 * abs(l.amount) * s.n > 9 * s.t, false) AS lg
+  FROM journal_lines l LEFT JOIN s ON s.account = l.account)
+SELECT rowid, source_id, txid, line_no,
+       CAST(100 * (20 * CAST(wk AS INTEGER) + 20 * CAST(me AS INTEGER) + 25 * CAST(neg AS INTEGER)
+                   + 35 * CAST(lg AS INTEGER)) AS INTEGER) AS risk,
+       list_filter([CASE WHEN wk THEN 'weekend' END, CASE WHEN me THEN 'month_end' END,
+                    CASE WHEN neg THEN 'negative' END, CASE WHEN lg THEN 'large' END], lambda x: x IS NOT NULL) AS rules
+FROM f
+"""
+
+MAP_ACCOUNTS_SQL = """
+SELECT l.rowid, l.source_id, l.txid, l.line_no, l.account,
+       CASE WHEN a.verified THEN a.category WHEN a.suggested_category IS NOT NULL THEN a.suggested_category END AS category,
+       coalesce(a.verified OR a.suggested_category IS NOT NULL, false) AS mapped
+FROM journal_lines l LEFT JOIN accounts a ON a.account = l.account
+"""
+
+UNVERIFIED_ACCOUNTS_SQL = """
+SELECT l.account, count(*) AS n_lines, bool_or(a.account IS NOT NULL) AS in_chart
+FROM journal_lines l LEFT JOIN accounts a ON a.account = l.account
+WHERE NOT coalesce(a.verified, false) GROUP BY l.account
+"""
+
+TAG_FISCAL_PERIOD_SQL = """
+SELECT l.rowid, l.source_id, l.txid, l.line_no, l.effective_date, p.period_id
+FROM journal_lines l JOIN source_files s ON s.source_id = l.source_id
+LEFT JOIN fiscal_periods p ON p.analysis_id = s.analysis_id
+     AND l.effective_date BETWEEN p.start_date AND p.end_date
+"""
+
+ENTRIES_OUTSIDE_PERIODS_SQL = """
+SELECT l.rowid, l.source_id, l.txid, l.line_no, s.analysis_id, l.effective_date
+FROM journal_lines l JOIN source_files s ON s.source_id = l.source_id
+WHERE NOT EXISTS (SELECT 1 FROM fiscal_periods p WHERE p.analysis_id = s.analysis_id
+                  AND l.effective_date BETWEEN p.start_date AND p.end_date)
+"""
+
+PERIOD_CUTOFF_ENTRIES_SQL = f"""
+SELECT l.rowid, l.source_id, l.txid, l.line_no, p.period_id, l.effective_date, l.entry_ts,
+       CAST({utc_date_sql('l.entry_ts')} - p.end_date AS INTEGER) AS days_after_close
+FROM journal_lines l JOIN source_files s ON s.source_id = l.source_id
+JOIN fiscal_periods p ON p.analysis_id = s.analysis_id AND l.effective_date BETWEEN p.start_date AND p.end_date
+WHERE {utc_date_sql('l.entry_ts')} - p.end_date > 0
+"""
+
+SOURCE_INVENTORY_SQL = """
+SELECT s.source_id, s.file_name, s.uploaded_ts, coalesce(c.n, 0) AS n_lines, c.first_date, c.last_date
+FROM source_files s LEFT JOIN (
+  SELECT source_id, count(*) AS n, min(effective_date) AS first_date, max(effective_date) AS last_date
+  FROM journal_lines GROUP BY 1) c ON c.source_id = s.source_id
+"""
+
+VALIDATE_LEDGER_SOURCE_SQL = """
+WITH l AS (SELECT j.*, s.analysis_id, s.period_id FROM journal_lines j JOIN source_files s ON s.source_id = j.source_id),
+dup AS (SELECT analysis_id, rowid FROM l WHERE rowid IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1),
+v AS (SELECT DISTINCT account FROM accounts WHERE verified),
+c AS (
+  SELECT l.source_id,
+         count(*) FILTER (WHERE l.effective_date IS NULL) AS missing_effective_date,
+         count(*) FILTER (WHERE l.amount IS NULL) AS missing_amount,
+         count(*) FILTER (WHERE l.company_code IS NULL) AS missing_company_code,
+         count(*) FILTER (WHERE v.account IS NULL) AS unverified_account,
+         count(*) FILTER (WHERE dup.rowid IS NOT NULL) AS duplicate_rowid,
+         count(*) FILTER (WHERE l.effective_date IS NOT NULL AND NOT EXISTS (
+             SELECT 1 FROM fiscal_periods p WHERE p.period_id = l.period_id
+             AND l.effective_date BETWEEN p.start_date AND p.end_date)) AS out_of_period
+  FROM l LEFT JOIN v ON v.account = l.account
+  LEFT JOIN dup ON dup.analysis_id = l.analysis_id AND dup.rowid = l.rowid
+  GROUP BY l.source_id),
+x AS (SELECT s.source_id, c.* EXCLUDE (source_id) FROM source_files s LEFT JOIN c ON c.source_id = s.source_id)
+SELECT source_id, 'missing_effective_date' AS "check", coalesce(missing_effective_date, 0) AS n_rows, false AS blocking FROM x
+UNION ALL SELECT source_id, 'missing_amount', coalesce(missing_amount, 0), false FROM x
+UNION ALL SELECT source_id, 'missing_company_code', coalesce(missing_company_code, 0), false FROM x
+UNION ALL SELECT source_id, 'unverified_account', coalesce(unverified_account, 0), coalesce(unverified_account, 0) > 0 FROM x
+UNION ALL SELECT source_id, 'duplicate_rowid', coalesce(duplicate_rowid, 0), false FROM x
+UNION ALL SELECT source_id, 'out_of_period', coalesce(out_of_period, 0), false FROM x
+"""
+
+MONETARY_UNIT_SAMPLE_SQL = """
+WITH r AS (
+  SELECT *, CAST(abs(amount) * 100 AS HUGEINT) AS cents FROM journal_lines WHERE amount IS NOT NULL AND amount <> 0),
+c AS (
+  SELECT *, sum(cents) OVER (ORDER BY source_id NULLS FIRST, txid NULLS FIRST, line_no NULLS FIRST, rowid NULLS FIRST,
+                                      company_code NULLS FIRST, account NULLS FIRST, effective_date NULLS FIRST,
+                                      entry_ts NULLS FIRST, amount NULLS FIRST, currency NULLS FIRST,
+                                      entered_by NULLS FIRST, source_system NULLS FIRST, memo NULLS FIRST
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hi,
+            sum(cents) OVER () AS total
+  FROM r),
+h AS (SELECT *, CAST(hi AS HUGEINT) AS chi, CAST(hi - cents AS HUGEINT) AS clo, CAST(total AS HUGEINT) AS tt FROM c),
+k AS (
+  SELECT *,
+    CASE WHEN 1000 * chi - tt < 0 THEN 0 ELSE least((1000 * chi - tt) // (2 * tt) + 1, 500) END
+  - CASE WHEN 1000 * clo - tt < 0 THEN 0 ELSE least((1000 * clo - tt) // (2 * tt) + 1, 500) END AS hits
+  FROM h)
+SELECT rowid, source_id, txid, line_no, amount, CAST(hits AS INTEGER) AS hits FROM k WHERE hits > 0
+"""
+
+INGEST_LEDGER_SOURCE_SQL = """
+SELECT l.rowid, l.source_id, s.period_id, s.file_name, l.txid, l.line_no, l.company_code, l.account,
+       l.effective_date, l.entry_ts, l.amount, l.currency, l.entered_by, l.source_system, l.memo
+FROM journal_lines l JOIN source_files s ON s.source_id = l.source_id
+"""
+
+APPEND_SOURCE_BATCH_SQL = "SELECT source_id, rowid, txid, line_no, amount FROM journal_lines"
+
+READ_LEDGER_CSV_AS_TEXT_SQL = """
+SELECT CAST(rowid AS VARCHAR) AS rowid, source_id, CAST(txid AS VARCHAR) AS txid, CAST(line_no AS VARCHAR) AS line_no,
+       company_code, account, CAST(effective_date AS VARCHAR) AS effective_date,
+       strftime(timezone('UTC', entry_ts), '%Y-%m-%d %H:%M:%S.%f') AS entry_ts, CAST(amount AS VARCHAR) AS amount,
+       currency, entered_by, source_system, memo
+FROM journal_lines
+"""

@@ -9,7 +9,7 @@ from ledgerlens.functions.dates import coerce_date_columns as coerce_columns, st
 from ledgerlens.operators import aggregations as agg
 from ledgerlens.operators import ordered
 from ledgerlens.operators.filters import filter_by_spec, filter_risk, select_fields
-from ledgerlens.plans.common import LedgerTables, default_run
+from ledgerlens.plans.common import DEFAULT_RUN_SQL, LATEST_RUNS_SQL, LedgerTables, default_run, ymd_sql
 from ledgerlens.schemas import JOURNAL_LINES, RESULT_LINES, select_schema
 from ledgerlens.session import work_path
 from ledgerlens.sources.csv import read_csv_typed, write_csv, write_single_gzip_csv
@@ -121,3 +121,43 @@ def describe_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column profile of each result table under its logical name."""
     t = LedgerTables(spark, tables_dir)
     return agg.profile_tables({name: getattr(t, table) for name, table in RESULT_TABLES.items()})
+
+
+# Reference SQL (DuckDB) for the jobs above; see ``ledgerlens.plans.common``.
+
+EXTRACT_LEDGER_GZIP_CSV_SQL = f"SELECT * FROM journal_lines WHERE txid < {DEFAULT_TXID_BOUND}"
+
+WRITE_RESULTS_CSV_SQL = "SELECT * FROM result_lines"
+
+EXPORT_RESULT_LINES_SQL = f"""
+SELECT rowid, txid, risk, effective_date, company_code FROM result_lines
+WHERE effective_date >= '2025-04-01' AND effective_date < '2025-06-01' AND risk >= 1500
+  AND analysis_result_id = {DEFAULT_RUN_SQL}
+"""
+
+PUBLISH_RESULTS_TABLE_SQL = f"""
+SELECT analysis_result_id, rowid, txid, risk, {ymd_sql('effective_date')} AS effective_date,
+       {ymd_sql('posted_date')} AS posted_date, company_code, account, amount, entered_by
+FROM result_lines WHERE analysis_result_id = {DEFAULT_RUN_SQL} AND risk >= 0
+"""
+
+PUBLISH_HIGH_RISK_TRANSACTIONS_SQL = f"""
+SELECT r.analysis_result_id, r.txid, max(r.risk) AS risk, count(*) AS n_lines,
+       CAST(sum(r.amount) AS DECIMAL(28,2)) AS net_amount, min({ymd_sql('r.effective_date')}) AS effective_date
+FROM result_lines r JOIN ({LATEST_RUNS_SQL}) l ON l.analysis_result_id = r.analysis_result_id
+GROUP BY 1, 2 HAVING max(r.risk) >= 3000
+"""
+
+COERCE_SUBLEDGER_DATES_SQL = f"SELECT entry_id, date, {ymd_sql('date')} AS date_value FROM subledger_entries"
+
+COERCE_DATE_COLUMNS_SQL = f"""
+SELECT entry_id, date, {ymd_sql('due_date')} AS due_date, {ymd_sql('ship_date')} AS ship_date,
+       {ymd_sql('due_date_note')} AS due_date_note, amount
+FROM subledger_entries
+"""
+
+RELOAD_EXPORTED_RESULTS_SQL = f"""
+SELECT analysis_result_id, rowid, txid, risk, {ymd_sql('effective_date')} AS effective_date,
+       {ymd_sql('posted_date')} AS posted_date, account, CAST(amount AS DOUBLE) AS amount, entered_by
+FROM result_lines WHERE analysis_result_id = {DEFAULT_RUN_SQL}
+"""

@@ -11,7 +11,7 @@ from ledgerlens.functions.risk import risk_percent as risk_percent_expr
 from ledgerlens.operators import aggregations as agg
 from ledgerlens.operators import joins, ordered
 from ledgerlens.operators.filters import filter_by_spec, filter_risk
-from ledgerlens.plans.common import LedgerTables, default_run
+from ledgerlens.plans.common import DEFAULT_RUN_SQL, LATEST_RUNS_SQL, LedgerTables, default_run, ymd_sql
 
 DEFAULT_HOST = "review.ledgerco.example"
 DEFAULT_WINDOW = ("2025-04-01", "2025-06-01")
@@ -139,3 +139,106 @@ def unmapped_routing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     missing = F.array_except(F.array(*[F.lit(s) for s in all_sets]) if all_sets else F.array().cast("array<string>"),
                              F.coalesce(F.col("_sets"), F.array().cast("array<string>")))
     return joined.select(F.explode(missing).alias("rule_set"), "company_code", "n_lines")
+
+
+# Reference SQL (DuckDB) for the jobs above; see ``ledgerlens.plans.common``.
+
+LATEST_LINES_SQL = f"""
+SELECT r.*, l.analysis_id FROM result_lines r JOIN ({LATEST_RUNS_SQL}) l
+ON l.analysis_result_id = r.analysis_result_id
+"""
+
+LINES_AT_OR_ABOVE_RISK_SQL = "SELECT * FROM result_lines WHERE risk >= 3000"
+
+LINES_IN_DATE_WINDOW_SQL = f"""
+SELECT * FROM result_lines
+WHERE {ymd_sql('effective_date')} >= DATE '2025-04-01' AND {ymd_sql('effective_date')} < DATE '2025-06-01'
+"""
+
+FILTER_RESULTS_BY_SPEC_SQL = f"""
+SELECT * FROM result_lines
+WHERE analysis_result_id = {DEFAULT_RUN_SQL} AND company_code = '00123' AND risk >= 1500
+  AND {ymd_sql('effective_date')} >= DATE '2025-01-01' AND {ymd_sql('effective_date')} < DATE '2025-07-01'
+"""
+
+RISK_PERCENT_SQL = """
+SELECT analysis_result_id, rowid, risk, CAST(CAST(risk AS DECIMAL(10,0)) / 100 AS DECIMAL(5,2)) AS risk_pct
+FROM result_lines
+"""
+
+LATEST_RESULT_LINES_SQL = LATEST_LINES_SQL
+
+ROLLUP_TRANSACTIONS_SQL = f"""
+SELECT analysis_result_id, txid, max(risk) AS risk, count(*) AS n_lines,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS net_amount, min({ymd_sql('effective_date')}) AS effective_date
+FROM result_lines GROUP BY 1, 2
+"""
+
+RISK_OVERVIEW_SQL = f"""
+SELECT analysis_result_id, company_code, CAST(least(risk // 1000, 9) AS INTEGER) AS risk_band, count(*) AS n_lines,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS net_amount, CAST(sum(abs(amount)) AS DECIMAL(28,2)) AS gross_amount
+FROM ({LATEST_LINES_SQL}) GROUP BY 1, 2, 3
+"""
+
+RISK_BY_MONTH_SQL = f"""
+SELECT analysis_result_id, strftime({ymd_sql('effective_date')}, '%Y-%m') AS month, count(*) AS n_lines,
+       count(*) FILTER (WHERE risk >= 3000) AS n_high, avg(CAST(risk AS DOUBLE)) AS mean_risk
+FROM ({LATEST_LINES_SQL}) GROUP BY 1, 2
+"""
+
+TOP_RISK_TRANSACTIONS_SQL = f"""
+WITH l AS ({LATEST_LINES_SQL}),
+tx AS (SELECT analysis_result_id, txid, max(risk) AS risk FROM l GROUP BY 1, 2),
+tc AS (SELECT DISTINCT l.analysis_result_id, l.txid, l.company_code, tx.risk FROM l
+       JOIN tx ON tx.analysis_result_id = l.analysis_result_id AND tx.txid = l.txid),
+rk AS (SELECT *, row_number() OVER (PARTITION BY company_code ORDER BY risk DESC, txid, analysis_result_id) AS rank
+       FROM tc)
+SELECT company_code, CAST(rank AS INTEGER) AS rank, analysis_result_id, txid, risk FROM rk WHERE rank <= 10
+"""
+
+RESULT_RUN_COMPARISON_SQL = """
+WITH ranked AS (
+  SELECT analysis_id, analysis_result_id,
+         row_number() OVER (PARTITION BY analysis_id ORDER BY completed_ts DESC, analysis_result_id DESC) AS rk
+  FROM analysis_runs WHERE status = 'COMPLETED' AND completed_ts IS NOT NULL),
+pairs AS (SELECT a.analysis_id, a.analysis_result_id AS latest_id, b.analysis_result_id AS previous_id
+          FROM ranked a JOIN ranked b ON a.analysis_id = b.analysis_id AND a.rk = 1 AND b.rk = 2),
+bef AS (SELECT p.analysis_id, r.rowid, r.risk FROM result_lines r JOIN pairs p ON r.analysis_result_id = p.previous_id),
+aft AS (SELECT p.analysis_id, r.rowid, r.risk FROM result_lines r JOIN pairs p ON r.analysis_result_id = p.latest_id)
+SELECT coalesce(bef.analysis_id, aft.analysis_id) AS analysis_id, coalesce(bef.rowid, aft.rowid) AS rowid,
+       bef.risk AS risk_before, aft.risk AS risk_after,
+       CASE WHEN bef.risk IS NULL THEN 'added' WHEN aft.risk IS NULL THEN 'removed'
+            WHEN aft.risk > bef.risk THEN 'up' WHEN aft.risk < bef.risk THEN 'down' ELSE 'same' END AS change
+FROM bef FULL OUTER JOIN aft ON bef.analysis_id = aft.analysis_id AND bef.rowid = aft.rowid
+"""
+
+PARSE_RESULT_LINKS_SQL = """
+WITH u AS (
+  SELECT analysis_result_id, result_url,
+         regexp_matches(result_url, '^(?i)https?://[^/?#]+') AS web,
+         regexp_extract(result_url, '^(?i)https?://[^/?#]*([^?#]*)', 1) AS path
+  FROM analysis_runs),
+s AS (SELECT *, string_split(path, '/') AS seg FROM u)
+SELECT analysis_result_id,
+       CASE WHEN web THEN lower(regexp_extract(result_url, '^(?i)https?://(?:[^/?#@]*@)?([^/?#:]+)', 1)) END AS host,
+       CASE WHEN web AND list_position(seg, 'analysis') > 0
+            THEN nullif(seg[list_position(seg, 'analysis') + 1], '') END AS linked_result_id
+FROM s
+"""
+
+BUILD_RESULT_LINKS_SQL = """
+WITH org AS (
+  SELECT regexp_extract(result_url, '/organization/([^/]+)/', 1) AS o, count(*) AS n FROM analysis_runs
+  WHERE regexp_extract(result_url, '/organization/([^/]+)/', 1) <> '' GROUP BY 1 ORDER BY n DESC, o LIMIT 1)
+SELECT analysis_result_id,
+       'https://review.ledgerco.example/app/organization/' || (SELECT o FROM org) || '/engagement/' || engagement_id
+       || '/analysis/' || analysis_result_id || '/analyze/risk-overview' AS link
+FROM analysis_runs WHERE status = 'COMPLETED'
+"""
+
+UNMAPPED_ROUTING_VALUES_SQL = f"""
+WITH codes AS (SELECT company_code, count(*) AS n_lines FROM ({LATEST_LINES_SQL}) GROUP BY 1),
+sets AS (SELECT DISTINCT rule_set FROM routing)
+SELECT s.rule_set, c.company_code, c.n_lines FROM codes c, sets s
+WHERE NOT EXISTS (SELECT 1 FROM routing r WHERE r.rule_set = s.rule_set AND r.company_code = c.company_code)
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import month_text, strict_ymd
 from ledgerlens.plans.analysis import analyze_subledger as run_subledger_analysis
-from ledgerlens.plans.common import LedgerTables
+from ledgerlens.plans.common import LedgerTables, ymd_sql
 from ledgerlens.session import work_path
 
 TOTAL = "decimal(28,2)"
@@ -80,3 +80,59 @@ def analyze_subledger(spark: SparkSession, tables_dir: str, kind: str = "vendor"
     """Score the ``kind`` subledger (vendor or revenue) and publish it; returns the published rows."""
     entries = LedgerTables(spark, tables_dir).subledger_entries
     return run_subledger_analysis(entries, kind, target or work_path(spark, f"subledger_{kind}")).entries
+
+
+# Reference SQL (DuckDB) for the jobs above; see ``ledgerlens.plans.common``.
+
+SUBLEDGER_AGING_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM subledger_entries),
+d AS (SELECT *, {ymd_sql('due_date')} AS due FROM r)
+SELECT ledger_kind, company_code,
+       CASE WHEN due IS NULL THEN 'no_due_date' WHEN DATE '2025-12-31' - due <= 0 THEN 'not_due'
+            WHEN DATE '2025-12-31' - due <= 30 THEN '1-30' WHEN DATE '2025-12-31' - due <= 60 THEN '31-60'
+            WHEN DATE '2025-12-31' - due <= 90 THEN '61-90' ELSE '>90' END AS bucket,
+       count(*) AS n_entries, CAST(sum(amount) AS DECIMAL(28,2)) AS amount
+FROM d GROUP BY 1, 2, 3
+"""
+
+SUBLEDGER_PARTY_SUMMARY_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM subledger_entries),
+n AS (SELECT ledger_kind, party_id, party_name, count(*) AS c FROM r GROUP BY 1, 2, 3),
+b AS (SELECT ledger_kind, party_id, party_name FROM (
+        SELECT *, row_number() OVER (PARTITION BY ledger_kind, party_id ORDER BY c DESC, party_name) AS rk FROM n)
+      WHERE rk = 1)
+SELECT r.ledger_kind, r.party_id, count(*) AS n_entries, CAST(sum(r.amount) AS DECIMAL(28,2)) AS amount,
+       min({ymd_sql('r.date')}) AS first_date, max({ymd_sql('r.date')}) AS last_date, any_value(b.party_name) AS party_name
+FROM r JOIN b ON b.ledger_kind = r.ledger_kind AND b.party_id = r.party_id GROUP BY 1, 2
+"""
+
+SUBLEDGER_DUPLICATE_INVOICES_SQL = """
+SELECT ledger_kind, party_id, document_no, amount, count(DISTINCT entry_id) AS n_entries,
+       list_sort(list(DISTINCT entry_id)) AS entry_ids
+FROM subledger_entries GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT entry_id) >= 2
+"""
+
+SUBLEDGER_LEDGER_RECONCILIATION_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM subledger_entries),
+s AS (SELECT company_code, account, strftime({ymd_sql('date')}, '%Y-%m') AS month, sum(amount) AS sub_total
+      FROM r WHERE {ymd_sql('date')} IS NOT NULL GROUP BY 1, 2, 3),
+g AS (SELECT company_code, account, strftime(effective_date, '%Y-%m') AS month, sum(amount) AS gl_total
+      FROM journal_lines
+      WHERE amount IS NOT NULL AND effective_date IS NOT NULL AND company_code IS NOT NULL
+        AND account IN (SELECT account FROM subledger_entries)
+      GROUP BY 1, 2, 3)
+SELECT coalesce(s.company_code, g.company_code) AS company_code, coalesce(s.account, g.account) AS account,
+       coalesce(s.month, g.month) AS month, CAST(coalesce(s.sub_total, 0) AS DECIMAL(28,2)) AS sub_total,
+       CAST(coalesce(g.gl_total, 0) AS DECIMAL(28,2)) AS gl_total,
+       CAST(coalesce(g.gl_total, 0) - coalesce(s.sub_total, 0) AS DECIMAL(28,2)) AS difference
+FROM s FULL OUTER JOIN g ON s.company_code = g.company_code AND s.account = g.account AND s.month = g.month
+"""
+
+ANALYZE_SUBLEDGER_SQL = f"""
+WITH r AS (SELECT *, {ymd_sql('date')} AS date_value FROM subledger_entries WHERE ledger_kind = 'vendor'),
+d AS (SELECT party_id, document_no, amount, count(*) AS c FROM r GROUP BY 1, 2, 3)
+SELECT r.entry_id, r.party_id, r.document_no, r.date_value, r.amount,
+       CAST(100 * (CASE WHEN r.date_value IS NULL THEN 40 ELSE 0 END + CASE WHEN d.c > 1 THEN 30 ELSE 0 END
+                   + CASE WHEN abs(r.amount) >= 100000 THEN 30 ELSE 0 END) AS INTEGER) AS risk
+FROM r JOIN d ON d.party_id = r.party_id AND d.document_no = r.document_no AND d.amount = r.amount
+"""

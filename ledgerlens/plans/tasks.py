@@ -18,7 +18,7 @@ from ledgerlens.functions.dates import strict_ymd, text_date_window
 from ledgerlens.functions.keys import task_id
 from ledgerlens.operators import aggregations as agg
 from ledgerlens.operators import joins
-from ledgerlens.plans.common import LedgerTables, default_run
+from ledgerlens.plans.common import DEFAULT_RUN_SQL, LedgerTables, default_run, ymd_sql
 from ledgerlens.sources.tables import path_exists
 
 DEFAULT_RULE_SET = "default"
@@ -177,3 +177,56 @@ def task_backlog_aging(spark: SparkSession, tables_dir: str,
                        as_of: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Open and in-progress tasks per analysis in age buckets as of ``as_of``."""
     return agg.backlog_aging(LedgerTables(spark, tables_dir).review_tasks, as_of)
+
+
+# Reference SQL (DuckDB) for the jobs above; see ``ledgerlens.plans.common``.
+
+RESOLVE_ASSIGNEES_SQL = """
+SELECT DISTINCT r.company_code, r.email, u.id AS assigned_id
+FROM routing r JOIN reviewers u ON u.email = r.email WHERE r.rule_set = 'default'
+"""
+
+EMAIL_MATCH_CHECK_SQL = """
+WITH e AS (SELECT email, list_sort(list(DISTINCT rule_set)) AS rule_sets FROM routing GROUP BY email)
+SELECT e.email, (SELECT count(*) FROM reviewers u WHERE u.email = e.email) AS n_users, e.rule_sets
+FROM e WHERE (SELECT count(*) FROM reviewers u WHERE u.email = e.email) <> 1
+"""
+
+ROUTE_LINES_TO_REVIEWERS_SQL = f"""
+WITH a AS ({RESOLVE_ASSIGNEES_SQL})
+SELECT l.rowid, l.txid, l.company_code, a.assigned_id FROM result_lines l JOIN a ON a.company_code = l.company_code
+WHERE l.analysis_result_id = {DEFAULT_RUN_SQL}
+"""
+
+LINES_WITHOUT_TASKS_SQL = f"""
+SELECT l.analysis_result_id, l.rowid, l.txid, l.risk
+FROM result_lines l JOIN analysis_runs r ON r.analysis_result_id = l.analysis_result_id
+WHERE l.analysis_result_id = {DEFAULT_RUN_SQL} AND l.risk >= 1500
+  AND NOT EXISTS (SELECT 1 FROM review_tasks t WHERE t.analysis_id = r.analysis_id
+                  AND t.analysis_result_id = l.analysis_result_id AND t.transaction_id = l.txid AND t.row_id = l.rowid)
+"""
+
+DUPLICATE_TASKS_SQL = """
+SELECT analysis_id, analysis_result_id, transaction_id, row_id, count(*) AS n_tasks,
+       list_sort(list(task_id)) AS task_ids, list_sort(list(DISTINCT status)) AS statuses
+FROM review_tasks GROUP BY 1, 2, 3, 4 HAVING count(*) >= 2
+"""
+
+REVIEWER_WORKLOAD_SQL = """
+SELECT u.id, u.email,
+       count(t.task_id) FILTER (WHERE t.status = 'OPEN') AS n_open,
+       count(t.task_id) FILTER (WHERE t.status = 'IN_PROGRESS') AS n_in_progress,
+       count(t.task_id) FILTER (WHERE t.status = 'RESOLVED') AS n_resolved,
+       count(t.task_id) AS n_total
+FROM reviewers u LEFT JOIN review_tasks t ON t.assigned_id = u.id GROUP BY u.id, u.email
+"""
+
+TASK_BACKLOG_AGING_SQL = """
+WITH t AS (
+  SELECT analysis_id,
+         (epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00') - epoch_us(created_ts)) // 86400000000 AS age
+  FROM review_tasks WHERE status IN ('OPEN', 'IN_PROGRESS') AND created_ts <= TIMESTAMPTZ '2026-01-01 00:00:00+00')
+SELECT analysis_id, CASE WHEN age <= 30 THEN '0-30' WHEN age <= 90 THEN '31-90' WHEN age <= 365 THEN '91-365'
+                         ELSE '>365' END AS bucket, count(*) AS n_tasks
+FROM t GROUP BY 1, 2
+"""
