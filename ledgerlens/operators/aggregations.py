@@ -178,25 +178,28 @@ def benford_first_digit(lines: DataFrame, by: str = "company_code") -> DataFrame
     )
 
 
-def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_profile(df: DataFrame, rsd: float = 0.0125) -> DataFrame:
     """Exact row and null counts and HyperLogLog++ distinct estimates for every column.
 
-    One pass with one aggregate per column, then ``stack`` turns the single
-    result row into one row per column.  ``rsd`` 0.01 keeps estimates well
-    within a few percent.
+    Row and null counts come from one aggregate.  Each column's sketch is a
+    separate single-column aggregate: with ``rsd`` 0.01 a sketch holds 2^14
+    registers, and putting every column's sketch in one aggregation buffer
+    would make a buffer of tens of thousands of fields.  Each branch reads a
+    single Parquet column, so the total scan volume is the same as one pass.
     """
     aggs = [_count().alias("_n_rows")]
     for i, c in enumerate(df.columns):
         aggs.append(_count_if(F.col(c).isNull()).alias(f"_nulls_{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"_nd_{i}"))
-    wide = df.agg(*aggs)
-    pieces = ", ".join(
-        f"'{c}', _nulls_{i}, CAST(_nd_{i} AS DOUBLE)" for i, c in enumerate(df.columns)
-    )
-    return wide.selectExpr(
-        "_n_rows AS n_rows",
-        f"stack({len(df.columns)}, {pieces}) AS (column_name, n_nulls, n_distinct_est)",
-    ).select("column_name", "n_rows", "n_nulls", "n_distinct_est")
+    pieces = ", ".join(f"'{c}', _nulls_{i}" for i, c in enumerate(df.columns))
+    counts = df.agg(*aggs).selectExpr(
+        "_n_rows AS n_rows", f"stack({len(df.columns)}, {pieces}) AS (column_name, n_nulls)")
+    sketches = None
+    for c in df.columns:
+        one = df.agg(F.approx_count_distinct(F.col(c), rsd).cast("double").alias("n_distinct_est")).select(
+            F.lit(c).alias("_name"), "n_distinct_est")
+        sketches = one if sketches is None else sketches.unionByName(one)
+    out = counts.join(sketches, F.col("column_name") == F.col("_name"))
+    return out.select("column_name", "n_rows", "n_nulls", "n_distinct_est")
 
 
 def approx_quantiles(df: DataFrame, value, by: str, probs: Sequence[float] = (0.5, 0.9, 0.99),

@@ -21,19 +21,22 @@ def feed_quarantine(spark: SparkSession, tables_dir: str, target: str | None = N
 
 
 MERGED_COLUMNS = ["rowid", "txid", "account", "effective_date", "amount"]
+# Which ledger line represents a repeated rowid: first by source and line
+# number, then by content (nulls first) so that the choice is always the same.
+LEDGER_PRECEDENCE = ["source_id", "line_no", "txid", "account", "effective_date", "amount"]
 
 
 def merge_feed_into_ledger(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     """Insert-if-absent merge of feed records into the ledger by ``rowid``.
 
     The ledger keeps one line per ``rowid`` (first by source, then line
-    number) and wins over the feed; feed rowids not in the ledger are
+    number, then content) and wins over the feed; feed rowids not in the ledger are
     inserted (first record by ``seq``).  ``origin`` says where each row
     came from.  Both sides are reduced to one row per ``rowid`` with
     map-side combined aggregates before the anti-join.
     """
     target = ledger.filter(F.col("rowid").isNotNull()).groupBy("rowid").agg(
-        F.min_by(F.struct(*MERGED_COLUMNS[1:]), F.struct("source_id", "line_no")).alias("_r"))
+        F.min_by(F.struct(*MERGED_COLUMNS[1:]), F.struct(*LEDGER_PRECEDENCE)).alias("_r"))
     target = target.select("rowid", *[F.col(f"_r.{c}").alias(c) for c in MERGED_COLUMNS[1:]]).withColumn(
         "origin", F.lit("ledger"))
     source = first_by_seq(loadable(parse_feed(feed))).select(*MERGED_COLUMNS).withColumn("origin", F.lit("feed"))
@@ -114,7 +117,9 @@ SELECT rowid, seq, txid, company_code, effective_date, amount, risk FROM s WHERE
 UPSERT_LEDGER_LINES_SQL = f"""
 WITH t AS (
   SELECT rowid, txid, account, effective_date, amount FROM (
-    SELECT *, row_number() OVER (PARTITION BY rowid ORDER BY source_id, line_no) AS rk
+    SELECT *, row_number() OVER (PARTITION BY rowid ORDER BY source_id NULLS FIRST, line_no NULLS FIRST,
+                                 txid NULLS FIRST, account NULLS FIRST, effective_date NULLS FIRST,
+                                 amount NULLS FIRST) AS rk
     FROM journal_lines WHERE rowid IS NOT NULL) WHERE rk = 1),
 s AS (SELECT rowid, txid, account, effective_date, amount FROM ({FIRST_FEED_RECORDS_SQL}))
 SELECT *, 'ledger' AS origin FROM t

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerlens.plans import feed, ledger_reports as lr, publish, results, subledger, tasks
-from tests.conftest import assert_same_rows, tables_dir
+from tests.conftest import assert_same_rows, duck, tables_dir
 
 CASES = [
     (lr.ledger_lines_below_txid, lr.LEDGER_LINES_BELOW_TXID_SQL),
@@ -73,6 +73,17 @@ CASES = [
 ]
 
 
+CONNECTIONS = {}
+
+
+def _con(scale):
+    if scale not in CONNECTIONS:
+        CONNECTIONS[scale] = duck(scale)
+    return CONNECTIONS[scale]
+
+
+# sf0.01 is a regular folder; "odd" has nulls, repeated rows and repeated keys.
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, duck_sf001, job, sql):
-    assert_same_rows(job(spark, tables_dir("sf0.01")), duck_sf001, sql)
+def test_job_matches_reference_sql(spark, scale, job, sql):
+    assert_same_rows(job(spark, tables_dir(scale)), _con(scale), sql)
