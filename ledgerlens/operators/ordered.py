@@ -52,14 +52,17 @@ def latest_result_lines(results: DataFrame, runs: DataFrame) -> DataFrame:
 def newest_run_with_results(results: DataFrame, runs: DataFrame) -> str | None:
     """Id of the newest completed run that has result lines (None if there is none).
 
-    The distinct run ids of the results are aggregated on the executors;
-    only one id reaches the driver.
+    Completed runs are few; they are tried newest first, each with a probe
+    ``filter(run).limit(1)`` that Parquet answers from row-group statistics
+    and stops at the first row, instead of scanning every result line.
     """
-    ids = results.select("analysis_result_id").distinct()
-    best = completed_runs(runs).join(ids, "analysis_result_id", "left_semi").orderBy(
-        F.col("completed_ts").desc(), F.col("analysis_result_id").desc()
-    ).select("analysis_result_id").limit(1).collect()
-    return best[0][0] if best else None
+    candidates = completed_runs(runs).orderBy(
+        F.col("completed_ts").desc(), F.col("analysis_result_id").desc()).select("analysis_result_id").collect()
+    for row in candidates:
+        run = row[0]
+        if results.filter(F.col("analysis_result_id") == run).limit(1).count() > 0:
+            return run
+    return None
 
 
 def top_k_per_group(df: DataFrame, group: str | Sequence[str], order: Sequence, k: int,

@@ -23,6 +23,7 @@ from ledgerlens.sources.tables import path_exists
 
 CHECKS = ("missing_effective_date", "missing_amount", "missing_company_code", "unverified_account",
           "duplicate_rowid", "out_of_period")
+VALIDATION_SCHEMA = "source_id string, check string, n_rows bigint, blocking boolean"
 LINE_RESULT_COLUMNS = ["rowid", "txid", "source_id", "account", "effective_date", "amount", "risk",
                        "analysis_result_id"]
 
@@ -106,12 +107,17 @@ def run_analysis(ledger: DataFrame, sources: DataFrame, chart: DataFrame, period
     ``analysis_result_id``.  When accounts are unverified the outcome is
     blocked and nothing is written; ``outcome.unverified`` lists them.
     """
-    validation = validation_report(ledger, sources, chart, periods)
+    spark = ledger.sparkSession
+    # The report has one row per (source file, check), so it is small enough
+    # to hold; computing it first makes validation precede any scoring.
+    own_sources = sources.join(ledger.select("source_id").distinct(), "source_id", "left_semi")
+    report_rows = validation_report(ledger, own_sources, chart, periods).collect()
+    validation = spark.createDataFrame(report_rows, VALIDATION_SCHEMA)
     unverified = joins.unverified_accounts(ledger, chart)
-    if unverified.limit(1).count() > 0:
+    if any(r["blocking"] for r in report_rows) or unverified.limit(1).count() > 0:
         return AnalysisOutcome(validation, unverified, blocked=True)
-    spark = ledger.sparkSession
     result_id = analysis_result_id or uuid.uuid4().hex
+    validation.write.mode("overwrite").parquet(f"{results_root}/validation/analysis_result_id={result_id}")
     scored = score_ledger(ledger, rules, names_col=None).withColumn("analysis_result_id", F.lit(result_id))
     lines_path = f"{results_root}/lines/analysis_result_id={result_id}"
     scored.select(*LINE_RESULT_COLUMNS[:-1]).write.mode("overwrite").parquet(lines_path)
@@ -180,7 +186,7 @@ def analyze_subledger(entries: DataFrame, kind: str, target_path: str) -> Subled
     """Map, validate and score the subledger entries of ``kind`` and overwrite ``target_path``.
 
     Validation counts rows with an unparseable or missing date and with a
-    missing due date; it does not block.  Repeated documents are counted
+    missing due date (computed before scoring); it does not block.  Repeated documents are counted
     with one aggregate per (party, document, amount) joined back.
     """
     rows = entries.filter(F.col("ledger_kind") == kind).withColumn("date_value", strict_ymd("date"))
@@ -190,10 +196,11 @@ def analyze_subledger(entries: DataFrame, kind: str, target_path: str) -> Subled
         F.sum(F.when(F.col("due_date").isNull(), 1).otherwise(0)).cast("bigint").alias("missing_due_date"),
     ).selectExpr("stack(3, 'unparseable_date', unparseable_date, 'missing_date', missing_date, "
                  "'missing_due_date', missing_due_date) AS (check, n_rows)")
+    spark = entries.sparkSession
+    validation = spark.createDataFrame(validation.collect(), "check string, n_rows bigint")
     docs = rows.groupBy("party_id", "document_no", "amount").agg(F.count(F.lit(1)).alias("_same_document"))
     staged = rows.join(docs, ["party_id", "document_no", "amount"], "left")
     scored = score(staged, subledger_rules(), total_weight=100, names_col=None)
     out = scored.select("entry_id", "party_id", "document_no", "date_value", "amount", "risk")
     out.write.mode("overwrite").parquet(target_path)
-    spark = entries.sparkSession
     return SubledgerRun(validation, spark.read.parquet(target_path))
