@@ -52,6 +52,29 @@ def check_exactly_one(parents: DataFrame, children: DataFrame, keys: Sequence[st
     return out.filter(F.col("n_matches") != 1)
 
 
+def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows to add so that ``target`` gets one row per new key; existing keys win.
+
+    Incoming rows are reduced to one per key (the smallest row, so the
+    choice does not depend on order), then anti-joined null-safely against
+    the target's keys.  Append the result to make a bulk get-or-create;
+    doing so twice adds nothing.
+    """
+    keys = list(keys)
+    others = [c for c in rows.columns if c not in keys]
+    if others:
+        firsts = rows.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_first")).select(
+            *keys, *[F.col(f"_first.{c}").alias(c) for c in others])
+    else:
+        firsts = rows.select(*keys).distinct()
+    known = target.select(*[F.col(k).alias(f"_known_{i}") for i, k in enumerate(keys)]).distinct()
+    cond = None
+    for i, k in enumerate(keys):
+        c = F.col(k).eqNullSafe(F.col(f"_known_{i}"))
+        cond = c if cond is None else cond & c
+    return firsts.join(known, cond, "left_anti").select(*rows.columns)
+
+
 def email_matches(routing: DataFrame, reviewers: DataFrame) -> DataFrame:
     """Per distinct routing address: reviewers with exactly that text and the rule sets naming it."""
     per_email = routing.groupBy("email").agg(F.sort_array(F.collect_set("rule_set")).alias("rule_sets"))

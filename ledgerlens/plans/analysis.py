@@ -14,11 +14,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.functions.dates import strict_ymd
 from ledgerlens.operators import aggregations as agg
 from ledgerlens.operators import joins
+from ledgerlens.operators.mapping import map_columns
 from ledgerlens.operators.scoring import Rule, score, score_ledger
+from ledgerlens.schemas import SUBLEDGER_ENTRIES
 from ledgerlens.sources.tables import path_exists
 
 CHECKS = ("missing_effective_date", "missing_amount", "missing_company_code", "unverified_account",
@@ -182,14 +185,20 @@ def subledger_rules() -> list[Rule]:
     ]
 
 
-def analyze_subledger(entries: DataFrame, kind: str, target_path: str) -> SubledgerRun:
+def analyze_subledger(entries: DataFrame, kind: str, target_path: str, model: T.StructType | None = None,
+                      aliases: dict[str, str] | None = None) -> SubledgerRun:
     """Map, validate and score the subledger entries of ``kind`` and overwrite ``target_path``.
 
+    Input columns are mapped onto ``model`` (default: the subledger entry
+    schema) by header name, with optional ``aliases``; missing or ambiguous
+    fields stop the run before anything is read.
+
     Validation counts rows with an unparseable or missing date and with a
     missing due date (computed before scoring); it does not block.  Repeated documents are counted
     with one aggregate per (party, document, amount) joined back.
     """
-    rows = entries.filter(F.col("ledger_kind") == kind).withColumn("date_value", strict_ymd("date"))
+    mapped = map_columns(entries, model or SUBLEDGER_ENTRIES, aliases)
+    rows = mapped.filter(F.col("ledger_kind") == kind).withColumn("date_value", strict_ymd("date"))
     validation = rows.agg(
         F.sum(F.when(F.col("date").isNotNull() & F.col("date_value").isNull(), 1).otherwise(0)).cast("bigint").alias("unparseable_date"),
         F.sum(F.when(F.col("date").isNull(), 1).otherwise(0)).cast("bigint").alias("missing_date"),

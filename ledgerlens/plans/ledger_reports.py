@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import utc_date, utc_hour
@@ -237,6 +237,23 @@ def with_row_keys(lines: DataFrame) -> DataFrame:
     return numbered.withColumn("row_key", F.coalesce(F.col("rowid").cast("string"), derived))
 
 
+def dormant_account_postings(spark: SparkSession, tables_dir: str, dormant_days: int = 365) -> DataFrame:
+    """Lines posted to an account after more than ``dormant_days`` days without any posting to it.
+
+    Activity is reduced to distinct (account, effective date) pairs first -
+    at most one row per account and calendar day, however many lines a busy
+    account has - and the previous active day comes from ``lag`` over each
+    account's days.  The qualifying days are joined back to the lines.
+    """
+    lines = LedgerTables(spark, tables_dir).journal_lines
+    days = lines.filter(F.col("effective_date").isNotNull()).select("account", "effective_date").distinct()
+    w = Window.partitionBy("account").orderBy("effective_date")
+    gaps = days.withColumn("previous_date", F.lag("effective_date").over(w)).withColumn(
+        "days_dormant", F.datediff("effective_date", "previous_date")).filter(F.col("days_dormant") > dormant_days)
+    out = lines.join(gaps, ["account", "effective_date"])
+    return out.select(*LINE_ID, "account", "effective_date", "previous_date", "days_dormant", "amount")
+
+
 def validate_ledger_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pre-flight integrity report per source file and check (zeros included)."""
     from ledgerlens.plans.analysis import validation_report
@@ -499,6 +516,16 @@ k AS (
 SELECT rowid, source_id, txid, line_no, amount, CAST(hits AS INTEGER) AS hits FROM k WHERE hits > 0
 """
 
+DORMANT_ACCOUNT_POSTINGS_SQL = """
+WITH d AS (SELECT DISTINCT account, effective_date FROM journal_lines WHERE effective_date IS NOT NULL),
+g AS (SELECT account, effective_date, lag(effective_date) OVER (PARTITION BY account ORDER BY effective_date) AS previous_date
+      FROM d)
+SELECT l.rowid, l.source_id, l.txid, l.line_no, l.account, l.effective_date, g.previous_date,
+       CAST(l.effective_date - g.previous_date AS INTEGER) AS days_dormant, l.amount
+FROM journal_lines l JOIN g ON g.account = l.account AND g.effective_date = l.effective_date
+WHERE l.effective_date - g.previous_date > 365
+"""
+
 INGEST_LEDGER_SOURCE_SQL = """
 SELECT l.rowid, l.source_id, s.period_id, s.file_name, l.txid, l.line_no, l.company_code, l.account,
        l.effective_date, l.entry_ts, l.amount, l.currency, l.entered_by, l.source_system, l.memo
