@@ -23,12 +23,13 @@ def strict_ymd(c) -> Column:
     """Parse year-month-day text to a date; anything else gives null.
 
     ``2024-4-1`` and ``2024-04-01`` both give 1 April 2024.  Impossible dates
-    (``2024-02-30``), a time part, padding, other layouts, empty text and
-    null give null.  ``try_to_date`` never raises, so bad rows cannot fail a
+    (``2024-02-30``), year 0000, a time part, padding, other layouts, empty
+    text and null give null.  ``try_to_date`` never raises, so bad rows cannot fail a
     job under ANSI mode.
     """
     c = _col(c)
-    return F.when(c.rlike(STRICT_YMD_PATTERN), F.try_to_date(c, "yyyy-M-d"))
+    shape_ok = c.rlike(STRICT_YMD_PATTERN) & (F.substring(c, 1, 4) != F.lit("0000"))
+    return F.when(shape_ok, F.try_to_date(c, "yyyy-M-d"))
 
 
 def coerce_date(df: DataFrame, column: str = "date", output: str | None = None) -> DataFrame:

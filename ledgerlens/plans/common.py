@@ -44,7 +44,7 @@ def default_run(t: LedgerTables, run: str | None = None) -> str:
 def ymd_sql(col: str) -> str:
     """SQL for strict year-month-day text to date (null unless the whole text is such a date)."""
     return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
-            f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END")
+            f"AND substr({col}, 1, 4) <> '0000' THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END")
 
 
 def utc_date_sql(col: str) -> str:
