@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.keys import task_id as task_id_expr
 
-# Largest dimension (in rows) that is broadcast to every executor.
+# Largest dimension broadcast to every executor: a row bound checked by
+# counting (at most this many rows are read) and a byte bound on the
+# optimizer's size estimate (an upper bound for file scans).
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 TASK_KEY = ("analysis_id", "analysis_result_id", "transaction_id", "row_id")
 
@@ -25,12 +28,25 @@ class AssignmentError(ValueError):
     """Routing cannot be resolved: an address or code has no single owner."""
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes (None if unavailable)."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
 
-    The check reads at most ``max_rows + 1`` rows of ``df``, so it is cheap
-    for the small tables it is meant for.
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows and an estimated
+    size of at most ``max_bytes``, else ``df`` (left to the planner).
+
+    The row check reads at most ``max_rows + 1`` rows of ``df``, so it is
+    cheap for the small tables it is meant for.
     """
+    size = estimated_bytes(df)
+    if size is not None and size > max_bytes:
+        return df
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
