@@ -252,8 +252,14 @@ def reviewer_workload(tasks: DataFrame, reviewers: DataFrame) -> DataFrame:
 
 
 def backlog_aging(tasks: DataFrame, as_of, statuses: Iterable[str] = ("OPEN", "IN_PROGRESS")) -> DataFrame:
-    """Open tasks per analysis in age buckets 0-30, 31-90, 91-365 and >365 days."""
-    as_of = F.lit(as_of).cast("timestamp")
+    """Open tasks per analysis in age buckets 0-30, 31-90, 91-365 and >365 days.
+
+    ``as_of`` must be timezone-aware, so that it names one instant whatever
+    the session time zone.
+    """
+    if getattr(as_of, "tzinfo", None) is None:
+        raise ValueError("as_of must be a timezone-aware datetime")
+    as_of = F.lit(as_of)
     rows = tasks.filter(F.col("status").isin(*statuses) & (F.col("created_ts") <= as_of))
     age = F.floor((F.unix_micros(as_of) - F.unix_micros("created_ts")) / F.lit(86_400_000_000))
     bucket = (F.when(age <= 30, "0-30").when(age <= 90, "31-90").when(age <= 365, "91-365").otherwise(">365"))
