@@ -41,12 +41,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     """``broadcast(df)`` when it has at most ``max_rows`` rows and an estimated
     size of at most ``max_bytes``, else ``df`` (left to the planner).
 
-    The row check reads at most ``max_rows + 1`` rows of ``df``, so it is
-    cheap for the small tables it is meant for.
+    For scans, projections and filters the optimizer's estimate is the size
+    of the files read, an upper bound of what they hold in compressed form.
+    When it is below a tenth of ``max_bytes`` (leaving room for
+    decompression) the table is broadcast without further work; in between,
+    the rows are counted, reading at most ``max_rows + 1`` of them.
     """
     size = estimated_bytes(df)
     if size is not None and size > max_bytes:
         return df
+    if size is not None and size * 10 <= max_bytes:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
