@@ -114,3 +114,47 @@ def test_models_cover_their_rows(spark):
 def test_task_model_beats_the_bar_on_held_out_tasks(spark):
     auc, n = models.holdout_auc(spark, tables_dir("sf0.1"))
     assert n >= 300 and auc >= 0.60
+
+
+ANALYSIS_SQL = """
+WITH a AS (SELECT min(analysis_id) AS id FROM source_files),
+l AS (SELECT j.* FROM journal_lines j JOIN source_files s ON s.source_id = j.source_id
+      JOIN accounts c ON c.account = j.account AND c.verified
+      WHERE s.analysis_id = (SELECT id FROM a)),
+st AS (SELECT account, count(*) AS n, sum(abs(amount)) AS t FROM l WHERE amount IS NOT NULL GROUP BY account)
+SELECT l.rowid, l.txid, l.source_id, l.account, l.effective_date, l.amount,
+       CAST(100 * (CASE WHEN dayofweek(l.effective_date) IN (0, 6) THEN 20 ELSE 0 END
+                 + CASE WHEN l.effective_date = last_day(l.effective_date) THEN 20 ELSE 0 END
+                 + CASE WHEN l.amount < 0 THEN 25 ELSE 0 END
+                 + CASE WHEN 5 * abs(l.amount) * st.n > 9 * st.t THEN 35 ELSE 0 END) AS INTEGER) AS risk
+FROM l LEFT JOIN st ON st.account = l.account
+"""
+
+
+def test_analysis_scores_equal_brute_force_over_the_analysed_ledger(spark, con):
+    from tests.conftest import normalized_rows
+
+    t = LedgerTables(spark, tables_dir())
+    first = t.source_files.agg(F.min("analysis_id")).collect()[0][0]
+    verified = t.journal_lines.join(t.accounts.filter("verified").select("account"), "account", "left_semi")
+    ledger = analysis.analysis_ledger(verified, t.source_files, first)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/results"
+    outcome = analysis.run_analysis(ledger, t.source_files, t.accounts, t.fiscal_periods, root)
+    got = outcome.lines.drop("analysis_result_id")
+    assert normalized_rows(got.collect()) == normalized_rows(con.sql(ANALYSIS_SQL).fetchall())
+    tx = outcome.transactions.drop("analysis_result_id").collect()
+    want_tx = con.sql(f"""SELECT txid, max(risk), count(*), CAST(sum(amount) AS DECIMAL(28,2)), min(effective_date)
+                         FROM ({ANALYSIS_SQL}) GROUP BY txid""").fetchall()
+    assert normalized_rows(tx) == normalized_rows(want_tx)
+
+
+def test_publish_and_export_failure_paths(spark):
+    df = spark.createDataFrame([(1, 3000)], "rowid long, risk int")
+    with pytest.raises(KeyError):
+        publish.publish_results(df, 0, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t")
+    with pytest.raises(ValueError, match="logical"):
+        publish.export_table({"gl_journal_lines": df}, "nope", {})
+    with pytest.raises(ValueError, match="operator"):
+        publish.export_table({"gl_journal_lines": df}, "gl_journal_lines", {"risk": {"$lte": 1}})
+    with pytest.raises(ValueError, match="fields"):
+        publish.export_table({"gl_journal_lines": df}, "gl_journal_lines", {}, ["rowid", "nope"])
