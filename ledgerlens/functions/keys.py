@@ -15,7 +15,8 @@ def content_hash(*cols, prefix: str = "") -> Column:
 
     The values are encoded as a JSON array of one-field structs, so a null,
     an empty text and a text containing separators all encode differently.
-    Timestamps are encoded as epoch microseconds, independent of time zone.
+    Pass timestamps as epoch microseconds (``unix_micros``): JSON renders
+    timestamps in the session time zone, which must not change an id.
     """
     parts = []
     for i, c in enumerate(cols):

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.dates import is_month_end, month_text, strict_ymd
 from ledgerlens.functions.risk import risk_band
-from ledgerlens.operators.joins import broadcast_if_small
 
 TOTAL = "decimal(28,2)"
 

@@ -142,6 +142,8 @@ def monetary_unit_sample(df: DataFrame, value: str, order: Sequence[str], n: int
     )
     w = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = sliced.withColumn("_run", F.sum("_cents").over(w))
+    # ``offsets`` has one row per slice (the number of slices is fixed above),
+    # so broadcasting it is bounded whatever the data size.
     joined = running.join(F.broadcast(offsets), "_slice")
     c_hi = (F.col("_offset") + F.col("_run")).cast("decimal(38,0)")
     c_lo = (c_hi - F.col("_cents")).cast("decimal(38,0)")

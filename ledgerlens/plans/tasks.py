@@ -18,7 +18,7 @@ from ledgerlens.functions.dates import strict_ymd, text_date_window
 from ledgerlens.functions.keys import task_id
 from ledgerlens.operators import aggregations as agg
 from ledgerlens.operators import joins
-from ledgerlens.plans.common import DEFAULT_RUN_SQL, LedgerTables, default_run, ymd_sql
+from ledgerlens.plans.common import DEFAULT_RUN_SQL, LedgerTables, default_run
 from ledgerlens.sources.tables import path_exists
 
 DEFAULT_RULE_SET = "default"
