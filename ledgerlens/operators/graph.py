@@ -67,7 +67,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations:
         hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.v"), "left").select(
             F.col("a.v").alias("v"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
         hop = hop.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else hop.cache()
-        changed = hop.join(labels, ["v", "label"], "left_anti").limit(1).count()
+        # A full count (no limit) also fills the cache of every partition of ``hop``.
+        changed = hop.join(labels, ["v", "label"], "left_anti").count()
+        labels.unpersist()
         labels = hop
         if changed == 0:
             break
