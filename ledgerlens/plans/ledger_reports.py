@@ -254,6 +254,28 @@ def dormant_account_postings(spark: SparkSession, tables_dir: str, dormant_days:
     return out.select(*LINE_ID, "account", "effective_date", "previous_date", "days_dormant", "amount")
 
 
+def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files delivered under more than one source id, and the row ids their deliveries share.
+
+    Sources are grouped by file name (one row per source, a small table).
+    Shared row ids are counted from distinct (file, rowid, source) triples
+    grouped by (file, rowid): a row id's group holds one row per delivery,
+    so no group grows with the ledger.
+    """
+    t = LedgerTables(spark, tables_dir)
+    files = t.source_files.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_sources"), F.sort_array(F.collect_list("source_id")).alias("source_ids"),
+        F.min("uploaded_ts").alias("first_uploaded"), F.max("uploaded_ts").alias("last_uploaded"),
+    ).filter(F.col("n_sources") >= 2)
+    per_source = t.journal_lines.filter(F.col("rowid").isNotNull()).select("source_id", "rowid").distinct()
+    named = per_source.join(t.source_files.select("source_id", "file_name"), "source_id")
+    shared = named.groupBy("file_name", "rowid").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
+    counts = shared.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_shared_rowids"))
+    out = files.join(counts, "file_name", "left")
+    return out.select("file_name", "n_sources", "source_ids", "first_uploaded", "last_uploaded",
+                      F.coalesce("n_shared_rowids", F.lit(0)).cast("bigint").alias("n_shared_rowids"))
+
+
 def validate_ledger_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pre-flight integrity report per source file and check (zeros included)."""
     from ledgerlens.plans.analysis import validation_report
@@ -526,6 +548,18 @@ FROM journal_lines l JOIN g ON g.account = l.account AND g.effective_date = l.ef
 WHERE l.effective_date - g.previous_date > 365
 """
 
+REDELIVERED_FILES_SQL = """
+WITH f AS (SELECT file_name, count(*) AS n_sources, list_sort(list(source_id)) AS source_ids,
+                  min(uploaded_ts) AS first_uploaded, max(uploaded_ts) AS last_uploaded
+           FROM source_files GROUP BY file_name HAVING count(*) >= 2),
+r AS (SELECT DISTINCT s.file_name, l.rowid, l.source_id FROM journal_lines l
+      JOIN source_files s ON s.source_id = l.source_id WHERE l.rowid IS NOT NULL),
+c AS (SELECT file_name, count(*) AS n FROM (SELECT file_name, rowid FROM r GROUP BY 1, 2 HAVING count(*) >= 2)
+      GROUP BY file_name)
+SELECT f.file_name, f.n_sources, f.source_ids, f.first_uploaded, f.last_uploaded, coalesce(c.n, 0) AS n_shared_rowids
+FROM f LEFT JOIN c ON c.file_name = f.file_name
+"""
+
 INGEST_LEDGER_SOURCE_SQL = """
 SELECT l.rowid, l.source_id, s.period_id, s.file_name, l.txid, l.line_no, l.company_code, l.account,
        l.effective_date, l.entry_ts, l.amount, l.currency, l.entered_by, l.source_system, l.memo

@@ -37,6 +37,7 @@ CASES = [
     (lr.validate_ledger_source, lr.VALIDATE_LEDGER_SOURCE_SQL),
     (lr.monetary_unit_sample, lr.MONETARY_UNIT_SAMPLE_SQL),
     (lr.dormant_account_postings, lr.DORMANT_ACCOUNT_POSTINGS_SQL),
+    (lr.redelivered_files, lr.REDELIVERED_FILES_SQL),
     (results.lines_at_or_above_risk, results.LINES_AT_OR_ABOVE_RISK_SQL),
     (results.lines_in_date_window, results.LINES_IN_DATE_WINDOW_SQL),
     (results.filter_results_by_spec, results.FILTER_RESULTS_BY_SPEC_SQL),
