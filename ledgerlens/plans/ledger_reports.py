@@ -267,8 +267,12 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_sources"), F.sort_array(F.collect_list("source_id")).alias("source_ids"),
         F.min("uploaded_ts").alias("first_uploaded"), F.max("uploaded_ts").alias("last_uploaded"),
     ).filter(F.col("n_sources") >= 2)
-    per_source = t.journal_lines.filter(F.col("rowid").isNotNull()).select("source_id", "rowid").distinct()
-    named = per_source.join(t.source_files.select("source_id", "file_name"), "source_id")
+    # Only sources of files delivered more than once can share row ids; that
+    # source list is small, so the ledger is filtered before any shuffle.
+    repeated = t.source_files.join(files.select("file_name"), "file_name", "left_semi").select("source_id", "file_name")
+    per_source = t.journal_lines.filter(F.col("rowid").isNotNull()).join(
+        repeated, "source_id", "left_semi").select("source_id", "rowid").distinct()
+    named = per_source.join(repeated, "source_id")
     shared = named.groupBy("file_name", "rowid").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
     counts = shared.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_shared_rowids"))
     out = files.join(counts, "file_name", "left")
