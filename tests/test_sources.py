@@ -103,3 +103,17 @@ def test_malformed_amount_line_is_quarantined(spark):
 def test_codes_stay_distinct_keys(spark, codes):
     df = spark.createDataFrame([(c,) for c in codes], "company_code string")
     assert df.distinct().count() == 2
+
+
+def test_catalog_table_overwrite_scan_and_sql(spark):
+    from ledgerlens.sources.tables import overwrite_table, scan_table, sql_extract
+
+    location = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tbl"
+    name = "ledgerlens_test_published"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    overwrite_table(spark.createDataFrame([(1, "a"), (2, "b")], "x int, y string"), name, path=location)
+    overwrite_table(spark.createDataFrame([(3,)], "x int"), name, path=location)
+    back = scan_table(spark, name)
+    assert back.columns == ["x"] and [r[0] for r in back.collect()] == [3]
+    assert sql_extract(spark, f"SELECT * FROM `{name}` WHERE x < 5").count() == 1
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
