@@ -180,25 +180,26 @@ def benford_first_digit(lines: DataFrame, by: str = "company_code") -> DataFrame
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.0125) -> DataFrame:
     """Exact row and null counts and HyperLogLog++ distinct estimates for every column.
 
-    Row and null counts come from one aggregate.  Each column's sketch is a
-    separate single-column aggregate: with ``rsd`` 0.01 a sketch holds 2^14
-    registers, and putting every column's sketch in one aggregation buffer
-    would make a buffer of tens of thousands of fields.  Each branch reads a
-    single Parquet column, so the total scan volume is the same as one pass.
+    One scan: each row is unpivoted into one (column, 64-bit hash, is-null)
+    entry per column and the entries are grouped by column, so every group
+    carries a single sketch and map-side partial aggregation sends one small
+    buffer per column and task through the shuffle.  Hashing first gives
+    every column the same sketch input type; 64-bit hashes make collisions
+    negligible next to the sketch's own error.  With ``rsd`` 0.0125 a sketch
+    has 2^13 registers (standard error about 1.2%).
     """
-    aggs = [_count().alias("_n_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(_count_if(F.col(c).isNull()).alias(f"_nulls_{i}"))
-    pieces = ", ".join(f"'{c}', _nulls_{i}" for i, c in enumerate(df.columns))
-    counts = df.agg(*aggs).selectExpr(
-        "_n_rows AS n_rows", f"stack({len(df.columns)}, {pieces}) AS (column_name, n_nulls)")
-    sketches = None
-    for c in df.columns:
-        one = df.agg(F.approx_count_distinct(F.col(c), rsd).cast("double").alias("n_distinct_est")).select(
-            F.lit(c).alias("_name"), "n_distinct_est")
-        sketches = one if sketches is None else sketches.unionByName(one)
-    out = counts.join(sketches, F.col("column_name") == F.col("_name"))
-    return out.select("column_name", "n_rows", "n_nulls", "n_distinct_est")
+    entries = F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(c).alias("column_name"), F.xxhash64(F.col(c)).alias("h"),
+                 F.col(c).isNull().alias("is_null"))
+        for i, c in enumerate(df.columns)
+    ])
+    unpivoted = df.select(F.explode(entries).alias("e")).select("e.*")
+    out = unpivoted.groupBy("i", "column_name").agg(
+        _count().alias("n_rows"),
+        _count_if(F.col("is_null")).alias("n_nulls"),
+        F.approx_count_distinct(F.when(~F.col("is_null"), F.col("h")), rsd).cast("double").alias("n_distinct_est"),
+    )
+    return out.orderBy("i").select("column_name", "n_rows", "n_nulls", "n_distinct_est")
 
 
 def approx_quantiles(df: DataFrame, value, by: str, probs: Sequence[float] = (0.5, 0.9, 0.99),
