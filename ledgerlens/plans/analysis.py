@@ -26,7 +26,6 @@ from ledgerlens.sources.tables import path_exists
 
 CHECKS = ("missing_effective_date", "missing_amount", "missing_company_code", "unverified_account",
           "duplicate_rowid", "out_of_period")
-VALIDATION_SCHEMA = "source_id string, check string, n_rows bigint, blocking boolean"
 LINE_RESULT_COLUMNS = ["rowid", "txid", "source_id", "account", "effective_date", "amount", "risk",
                        "analysis_result_id"]
 
@@ -111,16 +110,18 @@ def run_analysis(ledger: DataFrame, sources: DataFrame, chart: DataFrame, period
     blocked and nothing is written; ``outcome.unverified`` lists them.
     """
     spark = ledger.sparkSession
-    # The report has one row per (source file, check), so it is small enough
-    # to hold; computing it first makes validation precede any scoring.
+    # The report (one row per source file and check) is computed and kept on
+    # the executors before any scoring; only the blocking test reaches the driver.
     own_sources = sources.join(ledger.select("source_id").distinct(), "source_id", "left_semi")
-    report_rows = validation_report(ledger, own_sources, chart, periods).collect()
-    validation = spark.createDataFrame(report_rows, VALIDATION_SCHEMA)
+    report = validation_report(ledger, own_sources, chart, periods).persist()
     unverified = joins.unverified_accounts(ledger, chart)
-    if any(r["blocking"] for r in report_rows) or unverified.limit(1).count() > 0:
-        return AnalysisOutcome(validation, unverified, blocked=True)
+    if report.filter(F.col("blocking")).limit(1).count() > 0:
+        return AnalysisOutcome(report, unverified, blocked=True)
     result_id = analysis_result_id or uuid.uuid4().hex
-    validation.write.mode("overwrite").parquet(f"{results_root}/validation/analysis_result_id={result_id}")
+    validation_path = f"{results_root}/validation/analysis_result_id={result_id}"
+    report.write.mode("overwrite").parquet(validation_path)
+    report.unpersist()
+    validation = spark.read.parquet(validation_path)
     scored = score_ledger(ledger, rules, names_col=None).withColumn("analysis_result_id", F.lit(result_id))
     lines_path = f"{results_root}/lines/analysis_result_id={result_id}"
     scored.select(*LINE_RESULT_COLUMNS[:-1]).write.mode("overwrite").parquet(lines_path)
