@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import strict_ymd
-from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.joins import broadcast_if_small, estimated_bytes
 from ledgerlens.session import ensure_checkpoint_dir
 
 
@@ -86,10 +86,22 @@ def _range_slices(df: DataFrame, order: Sequence[str], n_slices: int | None) ->
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = n_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = n_slices or slice_count(df)
     return df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
 
 
+SLICE_BYTES = 128 * 1024 * 1024
+
+
+def slice_count(df: DataFrame) -> int:
+    """About one slice per 128 MB of estimated input, at most the shuffle partition setting."""
+    limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = estimated_bytes(df)
+    if size is None:
+        return limit
+    return max(1, min(limit, -(-size // SLICE_BYTES)))
+
+
 def sequence_gaps(df: DataFrame, column: str, n_slices: int | None = None) -> DataFrame:
     """Ranges of integers missing between consecutive distinct values of ``column``.
 

@@ -361,8 +361,9 @@ WITH c AS (
          count(*) FILTER (WHERE currency <> upper(trim(currency))) AS nn
   FROM journal_lines GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY company_code ORDER BY n DESC, cur) AS rk FROM c)
-SELECT company_code, sum(n) AS n_lines, count(*) AS n_currencies, max(cur) FILTER (WHERE rk = 1) AS main_currency,
-       sum(n) - max(n) FILTER (WHERE rk = 1) AS n_other, sum(nn) AS n_nonstandard
+SELECT company_code, CAST(sum(n) AS BIGINT) AS n_lines, count(*) AS n_currencies,
+       max(cur) FILTER (WHERE rk = 1) AS main_currency,
+       CAST(sum(n) - max(n) FILTER (WHERE rk = 1) AS BIGINT) AS n_other, CAST(sum(nn) AS BIGINT) AS n_nonstandard
 FROM r GROUP BY company_code
 """
 
