@@ -34,17 +34,25 @@ def loaded_sources(spark: SparkSession, ledger_path: str) -> DataFrame:
     return spark.read.parquet(ledger_path).select("source_id").distinct()
 
 
-def parse_reason(schema: T.StructType):
-    """Column naming the first typed field whose non-empty text does not parse, else null."""
+def with_parsed(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add ``_t_<name>`` typed copies of the text columns and ``_reason``.
+
+    ``_reason`` names the first typed field whose non-empty text did not
+    parse (null when the line loads).  Each value is parsed once; the text
+    columns are kept for the quarantine.
+    """
+    typed = {f"_t_{f.name}": parse_text(f.name, f.dataType) for f in schema.fields
+             if not isinstance(f.dataType, T.StringType)}
+    out = raw.withColumns(typed)
     reason = None
     for f in schema.fields:
         if isinstance(f.dataType, T.StringType):
             continue
         text = F.col(f.name)
-        bad = text.isNotNull() & (text != "") & parse_text(text, f.dataType).isNull()
+        bad = text.isNotNull() & (text != "") & F.col(f"_t_{f.name}").isNull()
         label = F.lit(f"bad_{f.name}")
         reason = F.when(bad, label) if reason is None else reason.when(bad, label)
-    return reason if reason is not None else F.lit(None).cast("string")
+    return out.withColumn("_reason", reason if reason is not None else F.lit(None).cast("string"))
 
 
 def ingest_sources(spark: SparkSession, manifest: DataFrame, ledger_path: str, quarantine_path: str,
@@ -54,7 +62,7 @@ def ingest_sources(spark: SparkSession, manifest: DataFrame, ledger_path: str, q
     Returns the lines appended by this call, read back from the table.
     Unparseable lines are appended to ``quarantine_path`` with the source,
     file, reason and the delivered text.  The parsed records are persisted
-    between the two writes so the files are parsed once.  Each call writes
+    between the two writes so the files are read and parsed once.  Each call writes
     its own load folder, so a failed call can simply be rerun: its sources
     are still absent from the ledger.
     """
@@ -68,11 +76,12 @@ def ingest_sources(spark: SparkSession, manifest: DataFrame, ledger_path: str, q
         [(qualified_path(spark, p), s) for p, s in files], "_file_path string, source_id string")
     meta = broadcast_if_small(new.select("source_id", "period_id", "file_name").join(by_path, "source_id"))
     raw = read_csv_with_path(spark, [p for p, _ in files], [f.name for f in schema.fields])
-    staged = raw.join(meta, "_file_path").withColumn("_reason", parse_reason(schema)).persist()
+    staged = with_parsed(raw.join(meta, "_file_path"), schema).persist()
     try:
+        typed_cols = [F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"_t_{f.name}").alias(f.name)
+                      for f in schema.fields]
         good = staged.filter(F.col("_reason").isNull()).select(
-            *[parse_text(f.name, f.dataType).alias(f.name) for f in schema.fields],
-            "source_id", "period_id", "file_name").select(*LEDGER_COLUMNS)
+            *typed_cols, "source_id", "period_id", "file_name").select(*LEDGER_COLUMNS)
         load_path = f"{ledger_path.rstrip('/')}/load_id={load_id}"
         good.write.mode("overwrite").parquet(load_path)
         bad = staged.filter(F.col("_reason").isNotNull()).select(
