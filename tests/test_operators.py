@@ -227,3 +227,30 @@ def test_score_stays_in_range_and_null_conditions_do_not_match(spark):
     rules = [Rule("negative", F.col("amount") < 0, 30), Rule("any", F.lit(True), 70)]
     got = {r["k"]: (r["risk"], r["rules"]) for r in score(df, rules).collect()}
     assert got == {1: (7000, ["any"]), 2: (10000, ["negative", "any"]), 3: (7000, ["any"])}
+
+
+def test_check_exactly_one_reports_zero_and_several(spark):
+    parents = spark.createDataFrame([("a",), ("b",), ("c",)], "k string")
+    children = spark.createDataFrame([("a",), ("b",), ("b",)], "k string")
+    got = {r["k"]: r["n_matches"] for r in joins.check_exactly_one(parents, children, ["k"]).collect()}
+    assert got == {"b": 2, "c": 0}
+
+
+def test_filter_equals_ands_values(spark):
+    from ledgerlens.operators.filters import filter_equals
+
+    df = spark.createDataFrame([("x", 1), ("x", 2), ("y", 1)], "a string, b int")
+    assert [tuple(r) for r in filter_equals(df, {"a": "x", "b": 1}).collect()] == [("x", 1)]
+    assert filter_equals(df, {}).count() == 3
+
+
+def test_keyword_filter_uses_searchable_flags(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([
+        T.StructField("memo", T.StringType(), metadata={"keyword_search": True}),
+        T.StructField("code", T.StringType(), metadata={"keyword_search": False}),
+    ])
+    # Made-up texts.
+    df = spark.createDataFrame([("Alpha", "beta"), ("gamma", "ALPHA")], schema)
+    assert [r["memo"] for r in keyword_filter(df, "alpha").collect()] == ["Alpha"]
