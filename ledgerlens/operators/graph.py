@@ -73,7 +73,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations:
         labels = hop
         if changed == 0:
             break
-    return labels
+    # One row per vertex; checkpointing it leaves later plans a single small scan
+    # instead of the lineage of the last iterations.
+    final = labels.checkpoint(eager=True)
+    labels.unpersist()
+    return final
 
 
 def transaction_account_components(lines: DataFrame) -> DataFrame:
