@@ -58,12 +58,13 @@ def route_lines_to_reviewers(spark: SparkSession, tables_dir: str, run: str | No
     return routed.select("rowid", "txid", "company_code", "assigned_id")
 
 
-def candidates(t: LedgerTables, run: str, min_risk: int = 1500, window: tuple[str, str] | None = None) -> DataFrame:
+def candidates(results: DataFrame, runs: DataFrame, run: str, min_risk: int = 1500,
+               window: tuple[str, str] | None = None) -> DataFrame:
     """Lines of ``run`` at or above ``min_risk`` (and in ``window``) with the run's analysis and engagement."""
-    lines = run_lines(t, run).filter(F.col("risk") >= min_risk)
+    lines = results.filter((F.col("analysis_result_id") == run) & (F.col("risk") >= min_risk))
     if window is not None:
         lines = lines.filter(text_date_window("effective_date", *window))
-    info = joins.broadcast_if_small(t.analysis_runs.filter(F.col("analysis_result_id") == run).select(
+    info = joins.broadcast_if_small(runs.filter(F.col("analysis_result_id") == run).select(
         "analysis_result_id", "analysis_id", "engagement_id"))
     return lines.join(info, "analysis_result_id")
 
@@ -76,7 +77,7 @@ def lines_without_tasks(spark: SparkSession, tables_dir: str, run: str | None =
     t = LedgerTables(spark, tables_dir)
     run = default_run(t, run)
     tasks = t.review_tasks.filter(F.col("analysis_result_id") == run)
-    todo = joins.new_tasks(candidates(t, run), tasks, candidate_key=CANDIDATE_KEY)
+    todo = joins.new_tasks(candidates(t.result_lines, t.analysis_runs, run), tasks, candidate_key=CANDIDATE_KEY)
     return todo.select("analysis_result_id", "rowid", "txid", "risk")
 
 
@@ -85,7 +86,7 @@ def task_outcomes(spark: SparkSession, tables_dir: str, run: str | None = None)
     t = LedgerTables(spark, tables_dir)
     run = default_run(t, run)
     tasks = t.review_tasks.filter(F.col("analysis_result_id") == run)
-    out = joins.task_outcomes(candidates(t, run), tasks, candidate_key=CANDIDATE_KEY)
+    out = joins.task_outcomes(candidates(t.result_lines, t.analysis_runs, run), tasks, candidate_key=CANDIDATE_KEY)
     return out.select("rowid", "txid", "outcome", "task_id")
 
 
@@ -106,7 +107,7 @@ def build_task_rows(spark: SparkSession, tables_dir: str, run: str | None = None
     t = LedgerTables(spark, tables_dir)
     run = default_run(t, run)
     assignees = joins.resolve_assignees(routing_rules(t.routing, rule_set), t.reviewers)
-    routed = joins.route_rows(candidates(t, run), "company_code", assignees)
+    routed = joins.route_rows(candidates(t.result_lines, t.analysis_runs, run), "company_code", assignees)
     return shape_tasks(routed).select(
         "task_id", "analysis_id", "analysis_result_id", "engagement_id", "transaction_id", "row_id",
         "type", "status", "audit_areas", "assigned_id")
@@ -125,9 +126,8 @@ def assign_tasks(spark: SparkSession, results: DataFrame, runs: DataFrame, routi
     own folder and returned from there, so a second call finds them and
     creates nothing.
     """
-    t = _Frames(results, runs, routing, reviewers)
     assignees = joins.resolve_assignees(routing_rules(routing, rule_set), reviewers)
-    cands = candidates(t, run, min_risk, window)
+    cands = candidates(results, runs, run, min_risk, window)
     routed = joins.route_rows(cands, "company_code", assignees)
     known = existing_tasks.select(*joins.TASK_KEY)
     if path_exists(spark, task_table):
@@ -140,16 +140,6 @@ def assign_tasks(spark: SparkSession, results: DataFrame, runs: DataFrame, routi
     return spark.read.parquet(part).select(*TASK_COLUMNS)
 
 
-class _Frames:
-    """Adapter giving :func:`candidates` DataFrames instead of a table folder."""
-
-    def __init__(self, results, runs, routing, reviewers):
-        self.result_lines = results
-        self.analysis_runs = runs
-        self.routing = routing
-        self.reviewers = reviewers
-
-
 def assign_review_tasks(spark: SparkSession, tables_dir: str, task_table: str | None = None,
                         run: str | None = None, rule_set: str = DEFAULT_RULE_SET) -> DataFrame:
     """Assign review tasks for a run; new tasks go to ``task_table`` (default: a fresh work folder)."""
