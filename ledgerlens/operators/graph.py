@@ -45,39 +45,30 @@ def rare_account_pairs(lines: DataFrame, max_txids: int = 2) -> DataFrame:
     return counts.join(listed, ["debit_account", "credit_account"])
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 100,
-                         checkpoint_every: int = 3) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex of its connected component.
 
     ``vertices`` has a column ``v``; ``edges`` has ``src`` and ``dst``
     (treated as undirected).  Each round takes the minimum label over a
     vertex and its neighbours, then shortcuts labels through the label's own
-    label, which roughly halves the distance to the component minimum.  The
-    loop stops when no label changes; lineage is cut by checkpointing to the
-    shared checkpoint folder.
+    label, so long chains shrink by a factor each round.  The loop runs until
+    no label changes.  Every round is checkpointed to the shared checkpoint
+    folder, so a lost executor never costs more than one round.
     """
     ensure_checkpoint_dir(vertices.sparkSession)
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = und.checkpoint(eager=True)
-    labels = vertices.select("v", F.col("v").alias("label")).distinct().checkpoint(eager=True)
-    for i in range(max_iterations):
-        neighbour = und.join(labels.withColumnRenamed("v", "dst").withColumnRenamed("label", "nl"), "dst").groupBy(
+    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    und = und.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    labels = vertices.select("v", F.col("v").alias("label")).distinct()
+    while True:
+        near = und.join(labels.select(F.col("v").alias("dst"), F.col("label").alias("nl")), "dst").groupBy(
             F.col("src").alias("v")).agg(F.min("nl").alias("nl"))
-        step = labels.join(neighbour, "v", "left").select("v", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.v"), "left").select(
-            F.col("a.v").alias("v"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        hop = hop.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else hop.cache()
-        # A full count (no limit) also fills the cache of every partition of ``hop``.
-        changed = hop.join(labels, ["v", "label"], "left_anti").count()
-        labels.unpersist()
-        labels = hop
-        if changed == 0:
-            break
-    # One row per vertex; checkpointing it leaves later plans a single small scan
-    # instead of the lineage of the last iterations.
-    final = labels.checkpoint(eager=True)
-    labels.unpersist()
-    return final
+        step = labels.join(near, "v", "left").select(
+            "v", F.col("label").alias("was"), F.least("label", "nl").alias("label")).checkpoint(eager=True)
+        if step.filter(F.col("label") != F.col("was")).isEmpty():
+            return step.select("v", "label")
+        roots = step.select(F.col("v").alias("label"), F.col("label").alias("root"))
+        labels = step.select("v", "label").join(roots, "label", "left").select(
+            "v", F.least("label", "root").alias("label"))
 
 
 def transaction_account_components(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a production session for these jobs should carry: adaptive
 # execution re-plans joins from runtime sizes (small sides become broadcasts,
@@ -65,3 +65,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the configured root."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/ledgerlens/rdd-checkpoints")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared folder and read back.
+
+    Cuts the lineage so that later reads neither recompute ``df`` nor depend
+    on the executors that made it, and gives the optimizer the true size of a
+    derived table.  The files stay until the shared folder is cleaned.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
