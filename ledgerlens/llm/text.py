@@ -47,3 +47,8 @@ def text_udf(start: Callable[[], Callable], returns: str | DataType) -> Callable
 
     apply.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(apply, returnType=spark_type)
+
+
+def split_words(text: Column, separators: str) -> Column:
+    """The non-empty parts of ``text`` between runs of ``separators`` (a character class); null gives none."""
+    return F.coalesce(F.array_remove(F.split(text, f"[{separators}]+"), ""), F.array().cast("array<string>"))
