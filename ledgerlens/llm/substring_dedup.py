@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.suffixes import common_prefixes, suffix_array
 from ledgerlens.llm.text import read_documents, text_udf
+from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.session import stored
 
 GRAM = 24
@@ -71,9 +72,15 @@ def _stretches(data: np.ndarray, first: np.ndarray, length: int) -> Iterator[tup
     return zip(anchor[real].tolist(), text[real].tolist(), cuts[real].tolist(), ends[real].tolist())
 
 
-def _pack(shard: int, strings: list[bytes], numbers: list[tuple]) -> dict:
-    return {"shard": shard, "strings": zstandard.compress(b"".join(strings), 3),
-            "numbers": zstandard.compress(np.array(numbers, "<i8").T.tobytes(), 1)}
+def _pack_numbers(rows: list) -> bytes:
+    """Rows of numbers, compressed column by column and byte by byte, as most high bytes are equal."""
+    columns = np.ascontiguousarray(np.array(rows, "<i8").T)
+    return zstandard.compress(columns.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1).tobytes(), 3)
+
+
+def _unpack_numbers(packed: bytes, columns: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(columns, 8, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8")[:, :, 0]
 
 
 class _Spans:
@@ -110,14 +117,14 @@ def _deal(length: int, shards: int, batch_bytes: int):
             if seen.setdefault(content, (key, start)) < (key, start):
                 settled.add(key, text_hash, start, start + len(content))
                 continue
-            shard = anchor % shards
+            # Within its shard, 24 bits tell anchors apart well enough: a false match costs time only.
+            shard, anchor = anchor % shards, anchor // shards % 2 ** 24
             strings.setdefault(shard, []).append(content)
             numbers.setdefault(shard, []).append((anchor, key, text_hash, start, len(content)))
         for shard, found in strings.items():
-            yield _pack(shard, found, numbers[shard])
+            yield {"shard": shard, "strings": zstandard.compress(b"".join(found), 5), "numbers": _pack_numbers(numbers[shard])}
         if settled.rows:
-            yield {"shard": texts[0][1] % shards, "strings": None,
-                   "numbers": zstandard.compress(np.array(settled.rows, "<i8").T.tobytes(), 1)}
+            yield {"shard": texts[0][1] % shards, "strings": None, "numbers": _pack_numbers(settled.rows)}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("shard", pa.int64()), ("strings", pa.binary()), ("numbers", pa.binary())])
@@ -173,12 +180,11 @@ def _match(length: int):
     def match(table: pa.Table) -> pa.Table:
         spans, numbers, strings = _Spans(), [], []
         for strings_, numbers_ in zip(table["strings"], table["numbers"]):
-            values = np.frombuffer(zstandard.decompress(numbers_.as_py()), "<i8")
             if strings_.as_py() is None:
-                for row in values.reshape(4, -1).T.tolist():
+                for row in _unpack_numbers(numbers_.as_py(), 4).T.tolist():
                     spans.add(*row)
                 continue
-            values = values.reshape(FIELDS, -1)
+            values = _unpack_numbers(numbers_.as_py(), FIELDS)
             numbers.append(values)
             data, ends = zstandard.decompress(strings_.as_py()), np.cumsum(values[4])
             strings += [data[b - n:b] for b, n in zip(ends.tolist(), values[4].tolist())]
@@ -213,12 +219,12 @@ def repeated_ranges(docs: DataFrame, length: int = 100, shard_bytes: int = 12_00
     """Byte ranges whose every ``length``-byte string also starts earlier.
 
     Earlier means in a document with a smaller id, or further up in the same
-    one.  Rows: ``id``, ``text_hash`` (the xxhash64 of the text), ``start``
+    one.  Rows: ``id``, ``text_hash`` (Spark's 32-bit hash of the text), ``start``
     and ``stop`` in bytes; ranges of one text may overlap.  A null id counts
     as the smallest; rows with equal id and text are one document.
     """
     texts = docs.filter(F.octet_length(text_col) >= length).select(
-        F.coalesce(F.col(id_col), F.lit(-2 ** 63)).cast("bigint").alias("id"), F.xxhash64(text_col).alias("text_hash"),
+        F.coalesce(F.col(id_col), F.lit(-2 ** 63)).cast("bigint").alias("id"), F.hash(text_col).cast("bigint").alias("text_hash"),
         F.col(text_col).cast("binary").alias("text"))
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     # Stretches overlap, which makes them about three and a half times the text.
@@ -251,8 +257,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     ranges = stored(repeated_ranges(docs, length).groupBy("id", "text_hash").agg(
         F.collect_list(F.struct("start", "stop")).alias("ranges")), "repeated-ranges")
     rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-2 ** 63)).cast("bigint").alias("key"),
-                       F.xxhash64("text").alias("hash"))
-    joined = rows.join(ranges, (F.col("key") == F.col("id")) & (F.col("hash") == F.col("text_hash")), "left")
+                       F.hash("text").cast("bigint").alias("hash"))
+    joined = rows.join(broadcast_if_small(ranges), (F.col("key") == F.col("id")) & (F.col("hash") == F.col("text_hash")), "left")
     return joined.select("doc_id", remove_ranges(F.col("text"), F.col("ranges")).alias("clean")).select("doc_id", "clean.*")
 
 
