@@ -15,21 +15,20 @@ import json
 import mmap
 import os
 import re
-import sys
-import unicodedata
 import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text import read_documents, text_udf
+from ledgerlens.llm.text import read_documents, texts_udf
 from ledgerlens.session import checkpoint_root
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -48,26 +47,8 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
-def _character_class(belongs) -> str:
-    """The ranges of all code points for which ``belongs`` holds, for use in a regular expression."""
-    found = [c for c in range(sys.maxunicode + 1) if belongs(chr(c))]
-    starts = [c for i, c in enumerate(found) if i == 0 or found[i - 1] != c - 1]
-    ends = [c for i, c in enumerate(found) if i + 1 == len(found) or found[i + 1] != c + 1]
-    return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, ends))
-
-
-@cache
-def word_splitter() -> re.Pattern:
-    """Splits a text into contractions, letters, digits, other characters and white space.
-
-    A single space goes with what follows it.  Letters and digits are the
-    Unicode categories L and N.
-    """
-    letters = _character_class(lambda c: unicodedata.category(c)[0] == "L")
-    digits = _character_class(lambda c: unicodedata.category(c)[0] == "N")
-    space = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-    return re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{letters}]+| ?[{digits}]+| ?[^{space}{letters}{digits}]+"
-                      f"|[{space}]+(?![^{space}])|[{space}]+")
+# Contractions, letters, digits, other characters and white space; a single space goes with what follows it.
+WORDS = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 @dataclass(frozen=True)
@@ -80,7 +61,9 @@ class Vocabulary:
     special: dict[str, int]
 
     @staticmethod
+    @lru_cache(1)
     def parse(content: str) -> "Vocabulary":
+        """The vocabulary of a file's content; a worker process keeps the last one."""
         model = json.loads(content)
         to_byte = _byte_characters()
         ids = {bytes(map(to_byte.__getitem__, token)): i for token, i in model["model"]["vocab"].items()
@@ -208,21 +191,26 @@ class Lexicon:
         return [self.ids[starts[p]:starts[p + 1]].tolist() if ok else None for ok, p in zip(found.tolist(), position.tolist())]
 
 
-def frequent_words(docs: DataFrame, text_col: str = "text", words: int = 100_000) -> list[str]:
-    """The ``words`` most frequent pieces of all texts (by text on a tie), counted over the whole column."""
+def frequent_words(docs: DataFrame, text_col: str = "text", one_in_bytes: int = 1_000_000) -> list[str]:
+    """The words that occur at least once in every ``one_in_bytes`` bytes, counted over all texts.
+
+    There can be no more than ``one_in_bytes`` of them, however large the
+    corpus is, and there are far fewer.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, counts = word_splitter().findall, Counter()
+        split, counts = WORDS.findall, Counter()
         for batch in batches:
             for text in batch[0]:
                 counts.update(split(text.as_py() or ""))
-                if len(counts) > 300_000:
+                if len(counts) > 200_000:
                     yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
                     counts.clear()
         yield pa.RecordBatch.from_pydict({"word": pa.array(list(counts), pa.string()), "n": pa.array(counts.values(), pa.int64())})
 
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     totals = docs.select(text_col).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in totals.orderBy(F.desc("n"), "word").limit(words).collect()]
+    return [r["word"] for r in totals.filter(F.col("n") * one_in_bytes >= size).collect()]
 
 
 def publish_lexicon(spark: SparkSession, content: bytes) -> str:
@@ -244,59 +232,69 @@ class Encoder:
     vocabulary: str
     lexicon: str
 
-    def _start(self, result, memo_words: int = 200_000):
-        """A function of one text; what it has worked out for a word is kept for later texts of the task."""
+    def _start(self, describe, combine, memo_words: int = 150_000):
+        """A function of several texts.
+
+        ``describe`` is applied once to a word's ids and bytes and kept for
+        later texts of the task; ``combine`` makes a text's result of what
+        its words gave.
+        """
         vocabulary, lexicon = Vocabulary.parse(self.vocabulary), Lexicon(SparkFiles.get(self.lexicon))
-        split, special = word_splitter().findall, vocabulary.special
+        split, special = WORDS.findall, vocabulary.special
         cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")").split if special else None
         memo: dict[str, tuple] = {}
 
-        def one(text: str | None):
-            words = []
-            for part in (cut(text) if cut else [text]) if text else []:
-                words += [part] if part in special else split(part)
-            missing = [w for w in set(words) if w not in memo]
-            if len(memo) + len(missing) > memo_words:
+        def words_of(text: str | None) -> list[str]:
+            if not text:
+                return []
+            if not cut:
+                return split(text)
+            return [w for part in cut(text) for w in ([part] if part in special else split(part))]
+
+        def several(texts: list[str | None]) -> list:
+            if len(memo) > memo_words:
                 memo.clear()
-                missing = list(set(words))
+            words = [words_of(text) for text in texts]
+            missing = list(set().union(*words).difference(memo))
             for word, ids in zip(missing, lexicon.find([w.encode() for w in missing])):
                 if word in special:
                     ids = [special[word]]
                 elif ids is None:
                     ids = vocabulary.merge(word.encode())
-                memo[word] = (ids, b"".join(map(vocabulary.token_bytes.__getitem__, ids)), ",".join(map(str, ids)))
-            return result(list(map(memo.__getitem__, words)))
+                memo[word] = describe(ids, b"".join(map(vocabulary.token_bytes.__getitem__, ids)))
+            return [combine(list(map(memo.__getitem__, found))) for found in words]
 
-        return one
+        return several
 
     def encode(self, text: Column) -> Column:
         """A struct of the token ``ids`` and the text ``decoded`` from them; null counts as empty."""
-        return text_udf(lambda: self._start(lambda found: {
-            "ids": [i for ids, _, _ in found for i in ids],
-            "decoded": b"".join([data for _, data, _ in found]).decode("utf-8", "replace")}), ENCODED)(text)
+        return texts_udf(lambda: self._start(lambda ids, data: (ids, data), lambda found: {
+            "ids": [i for ids, _ in found for i in ids],
+            "decoded": b"".join([data for _, data in found]).decode("utf-8", "replace")}), ENCODED, rows=64)(text)
 
     def digests(self, text: Column) -> Column:
         """A struct of the number of tokens and SHA-256 sums of the ids, comma-joined, and of the decoded text."""
         def summary(found: list[tuple]) -> dict:
-            decoded = b"".join([data for _, data, _ in found]).decode("utf-8", "replace").encode()
-            return {"n_tokens": sum([len(ids) for ids, _, _ in found]),
-                    "ids_sha256": hashlib.sha256(",".join([ids for _, _, ids in found]).encode()).hexdigest(),
+            decoded = b"".join([data for _, _, data in found]).decode("utf-8", "replace").encode()
+            return {"n_tokens": sum([n for n, _, _ in found]),
+                    "ids_sha256": hashlib.sha256(",".join([ids for _, ids, _ in found]).encode()).hexdigest(),
                     "decoded_sha256": hashlib.sha256(decoded).hexdigest()}
 
-        return text_udf(lambda: self._start(summary), DIGESTS)(text)
+        return texts_udf(lambda: self._start(
+            lambda ids, data: (len(ids), ",".join(map(str, ids)), data), summary), DIGESTS)(text)
 
 
-def build_encoder(docs: DataFrame, tokenizer_file: str, text_col: str = "text", lexicon_words: int = 100_000) -> Encoder:
-    """An encoder whose lexicon holds the ``lexicon_words`` most frequent words of ``docs``.
+def build_encoder(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> Encoder:
+    """An encoder whose lexicon holds the frequent words of ``docs``.
 
     ``tokenizer_file`` is a byte-level BPE vocabulary in JSON, read once by
-    the caller's process.  The lexicon's size changes the speed only, never
-    the ids.
+    the caller's process.  What the lexicon holds changes the speed only,
+    never the ids.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         content = file.read()
     vocabulary = Vocabulary.parse(content)
-    words = {w.encode() for w in frequent_words(docs, text_col, lexicon_words)}
+    words = {w.encode() for w in frequent_words(docs, text_col)}
     return Encoder(content, publish_lexicon(docs.sparkSession, compile_lexicon({w: vocabulary.merge(w) for w in words})))
 
 

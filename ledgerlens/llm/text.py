@@ -31,24 +31,37 @@ def hash_fold(column: Column, folds: int) -> Column:
     return F.pmod(F.crc32(column.cast("string").cast("binary")), F.lit(folds))
 
 
-def text_udf(start: Callable[[], Callable], returns: str | DataType) -> Callable[[Column], Column]:
-    """An Arrow function of a text (or binary) column that handles one value at a time.
+def texts_udf(start: Callable[[], Callable[[list], list]], returns: str | DataType,
+              rows: int = 256) -> Callable[[Column], Column]:
+    """An Arrow function of a column that handles up to ``rows`` values at a time, to bound its memory.
 
-    ``start`` runs once per task and gives the function applied to every
-    value, null included, so tables and models are set up once.
+    ``start`` runs once per task and gives the function from a list of
+    values, null included, to the list of their results, so that tables and
+    models are set up once.
     """
     spark_type = _parse_datatype_string(returns) if isinstance(returns, str) else returns
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        one = start()
+        several = start()
         for batch in batches:
-            yield pa.array([one(x.as_py()) for x in batch], type=arrow_type)
+            for i in range(0, len(batch), rows):
+                yield pa.array(several(batch.slice(i, rows).to_pylist()), type=arrow_type)
 
     apply.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(apply, returnType=spark_type)
 
 
+def text_udf(start: Callable[[], Callable], returns: str | DataType) -> Callable[[Column], Column]:
+    """As ``texts_udf``, for a function of a single value."""
+
+    def several() -> Callable[[list], list]:
+        one = start()
+        return lambda values: [one(value) for value in values]
+
+    return texts_udf(several, returns)
+
+
 def split_words(text: Column, separators: str) -> Column:
     """The non-empty parts of ``text`` between runs of ``separators`` (a character class); null gives none."""
     return F.coalesce(F.array_remove(F.split(text, f"[{separators}]+"), ""), F.array().cast("array<string>"))
