@@ -32,6 +32,7 @@ from ledgerlens.llm.text import read_documents, texts_udf
 from ledgerlens.session import checkpoint_root
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+RANK, NO_MERGE = 1 << 32, 1 << 63
 ENCODED = "ids array<int>, decoded string"
 DIGESTS = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
@@ -53,11 +54,15 @@ WORDS = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Token bytes by id, the id of each single byte, merges by pair of ids, and special tokens by text."""
+    """Token bytes by id, the id of each single byte, merges by pair of ids, and special tokens by text.
+
+    A merge is one number, its rank times ``RANK`` plus the merged id, so
+    that the smallest number is the merge to make first.
+    """
 
     token_bytes: dict[int, bytes]
     byte_ids: list[int]
-    merges: dict[tuple[int, int], tuple[int, int]]
+    merges: dict[tuple[int, int], int]
     special: dict[str, int]
 
     @staticmethod
@@ -71,44 +76,45 @@ class Vocabulary:
         merges = {}
         for rank, pair in enumerate(model["model"]["merges"]):
             left, right = (bytes(map(to_byte.__getitem__, x)) for x in (pair.split(" ") if isinstance(pair, str) else pair))
-            merges[ids[left], ids[right]] = (rank, ids[left + right])
+            merges[ids[left], ids[right]] = rank * RANK + ids[left + right]
         special = {t["content"]: t["id"] for t in model["added_tokens"]}
         by_id = {i: b for b, i in ids.items()} | {i: text.encode() for text, i in special.items()}
         return Vocabulary(by_id, [ids[bytes([b])] for b in range(256)], merges, special)
 
     def merge(self, word: bytes) -> list[int]:
         """The token ids of a word: the earliest learned pair is merged first, from the left."""
-        ids, merges = [self.byte_ids[b] for b in word], self.merges
+        ids, find = [self.byte_ids[b] for b in word], self.merges.get
         if len(ids) > 48:
             return self._merge_long(ids)
-        while len(ids) > 1:
-            known = [(merges[pair], i) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
-            if not known:
-                break
-            (_, merged), i = min(known)
-            ids[i:i + 2] = [merged]
+        steps = [find(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
+        while steps and (step := min(steps)) < NO_MERGE:
+            i = steps.index(step)
+            ids[i:i + 2] = [step % RANK]
+            del steps[i]
+            if i:
+                steps[i - 1] = find((ids[i - 1], ids[i]), NO_MERGE)
+            if i < len(steps):
+                steps[i] = find((ids[i], ids[i + 1]), NO_MERGE)
         return ids
 
     def _merge_long(self, ids: list[int]) -> list[int]:
         """As ``merge``, with a queue of pairs, so that a word of any length takes near-linear time."""
         n, merges = len(ids), self.merges
         following, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        queue = [(*merges[pair], i, *pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
-        heapq.heapify(queue)
-        queue = [(rank, i, merged, a, b) for rank, merged, i, a, b in queue]
+        queue = [(merges[pair], i, *pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
         heapq.heapify(queue)
         while queue:
-            _, i, merged, a, b = heapq.heappop(queue)
+            step, i, a, b = heapq.heappop(queue)
             j = following[i]
             if ids[i] != a or j >= n or ids[j] != b:
                 continue
-            ids[i], ids[j] = merged, -1
+            ids[i], ids[j] = step % RANK, -1
             following[i] = following[j]
             if following[i] < n:
                 before[following[i]] = i
             for x, y in ((before[i], i), (i, following[i])):
                 if x >= 0 and y < n and (pair := (ids[x], ids[y])) in merges:
-                    heapq.heappush(queue, (merges[pair][0], x, merges[pair][1], *pair))
+                    heapq.heappush(queue, (merges[pair], x, *pair))
         return [i for i in ids if i >= 0]
 
 
@@ -232,7 +238,7 @@ class Encoder:
     vocabulary: str
     lexicon: str
 
-    def _start(self, describe, combine, memo_words: int = 150_000):
+    def _start(self, describe, combine, memo_words: int = 300_000):
         """A function of several texts.
 
         ``describe`` is applied once to a word's ids and bytes and kept for
