@@ -22,7 +22,7 @@ def content_hash(*cols, prefix: str = "") -> Column:
     for i, c in enumerate(cols):
         c = F.col(c) if isinstance(c, str) else c
         parts.append(F.struct(c.alias(f"v{i}")))
-    encoded = F.to_json(F.array(*[F.to_json(p) for p in parts]))
+    encoded = F.to_json(F.array(*[F.to_json(p, {"ignoreNullFields": "true"}) for p in parts]))
     digest = F.sha2(encoded, 256)
     return F.concat(F.lit(prefix), digest) if prefix else digest
 

@@ -72,6 +72,8 @@ def spec_condition(df: DataFrame, query: Mapping[str, object],
                     raise ValueError(f"unknown operator {op!r} for field {field!r}")
                 lit = _literal(value, types[field], field in date_text_fields)
                 cond = cond & (col >= lit if op == "$gte" else col < lit)
+        elif rule is None:
+            cond = cond & col.isNull()
         else:
             cond = cond & (col == _literal(rule, types[field], field in date_text_fields))
     return cond

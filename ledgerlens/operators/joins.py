@@ -138,19 +138,17 @@ def unrouted_values(df: DataFrame, column: str, assignees: DataFrame, key: str =
     return values.join(broadcast_if_small(assignees.select(key)), values[key].eqNullSafe(assignees[key]), "left_anti")
 
 
-def route_rows(df: DataFrame, column: str, assignees: DataFrame, key: str = "company_code",
-               max_listed: int = 50) -> DataFrame:
+def route_rows(df: DataFrame, column: str, assignees: DataFrame, key: str = "company_code") -> DataFrame:
     """Give each row the ``assigned_id`` for its value in ``column``, compared as text.
 
     A null or unmapped value is an error raised before anything is returned,
-    listing (up to ``max_listed`` of) the offending values.
+    listing the offending values.
     """
     bad = unrouted_values(df, column, assignees, key)
-    listed = [r[key] for r in bad.orderBy(key).limit(max_listed + 1).collect()]
+    listed = [r[key] for r in bad.orderBy(key).collect()]
     if listed:
-        shown = ", ".join("null" if v is None else repr(v) for v in listed[:max_listed])
-        more = " and more" if len(listed) > max_listed else ""
-        raise AssignmentError(f"values of {column!r} without an assignee: {shown}{more}")
+        shown = ", ".join("null" if v is None else repr(v) for v in listed)
+        raise AssignmentError(f"values of {column!r} without an assignee: {shown}")
     lookup = broadcast_if_small(assignees.select(F.col(key).alias("_route_key"), "assigned_id"))
     return df.join(lookup, F.col(column).cast("string") == F.col("_route_key"), "inner").drop("_route_key")
 

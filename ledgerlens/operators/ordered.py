@@ -94,14 +94,12 @@ SLICE_BYTES = 128 * 1024 * 1024
 
 
 def slice_count(df: DataFrame) -> int:
-    """About one slice per 128 MB of estimated input, at least one per core and at
-    most the shuffle partition setting."""
-    limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """About one slice per 128 MB of estimated input, and at least one per core."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(df)
     if size is None:
-        return limit
-    return max(1, min(limit, max(cores, -(-size // SLICE_BYTES))))
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, cores, -(-size // SLICE_BYTES))
 
 
 def sequence_gaps(df: DataFrame, column: str, n_slices: int | None = None) -> DataFrame:

@@ -10,8 +10,10 @@ from ledgerlens.functions.keys import content_hash
 from ledgerlens.operators import aggregations as agg
 from ledgerlens.operators import graph, joins, ordered
 from ledgerlens.operators.filters import filter_id_below, keyword_filter
+from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.scoring import score_ledger, with_account_stats, large_vs_account_mean
 from ledgerlens.plans.common import LedgerTables, utc_date_sql
+from ledgerlens.session import stored
 
 LINE_ID = ["rowid", "source_id", "txid", "line_no"]
 DEFAULT_TXID_BOUND = 100000050000
@@ -250,7 +252,7 @@ def dormant_account_postings(spark: SparkSession, tables_dir: str, dormant_days:
     w = Window.partitionBy("account").orderBy("effective_date")
     gaps = days.withColumn("previous_date", F.lag("effective_date").over(w)).withColumn(
         "days_dormant", F.datediff("effective_date", "previous_date")).filter(F.col("days_dormant") > dormant_days)
-    out = lines.join(gaps, ["account", "effective_date"])
+    out = lines.join(broadcast_if_small(stored(gaps, "dormant-days")), ["account", "effective_date"])
     return out.select(*LINE_ID, "account", "effective_date", "previous_date", "days_dormant", "amount")
 
 

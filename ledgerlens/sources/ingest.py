@@ -37,14 +37,15 @@ def loaded_sources(spark: SparkSession, ledger_path: str) -> DataFrame:
 def with_parsed(raw: DataFrame, schema: T.StructType) -> DataFrame:
     """Add ``_t_<name>`` typed copies of the text columns and ``_reason``.
 
-    ``_reason`` names the first typed field whose non-empty text did not
+    ``_reason`` is ``malformed_line`` for a record with too many or too few
+    fields, else names the first typed field whose non-empty text did not
     parse (null when the line loads).  Each value is parsed once; the text
     columns are kept for the quarantine.
     """
     typed = {f"_t_{f.name}": parse_text(f.name, f.dataType) for f in schema.fields
              if not isinstance(f.dataType, T.StringType)}
     out = raw.withColumns(typed)
-    reason = None
+    reason = F.when(F.col("_malformed").isNotNull(), F.lit("malformed_line")) if "_malformed" in raw.columns else None
     for f in schema.fields:
         if isinstance(f.dataType, T.StringType):
             continue
@@ -83,10 +84,11 @@ def ingest_sources(spark: SparkSession, manifest: DataFrame, ledger_path: str, q
         good = staged.filter(F.col("_reason").isNull()).select(
             *typed_cols, "source_id", "period_id", "file_name").select(*LEDGER_COLUMNS)
         load_path = f"{ledger_path.rstrip('/')}/load_id={load_id}"
-        good.write.mode("overwrite").parquet(load_path)
         bad = staged.filter(F.col("_reason").isNotNull()).select(
             "source_id", "file_name", F.col("_reason").alias("reason"), *[f.name for f in schema.fields])
+        # The ledger comes last: once it names a source, a rerun skips that source.
         bad.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/load_id={load_id}")
+        good.write.mode("overwrite").parquet(load_path)
     finally:
         staged.unpersist()
     return spark.read.parquet(load_path)
