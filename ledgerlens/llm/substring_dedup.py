@@ -122,7 +122,7 @@ def _deal(length: int, shards: int, batch_bytes: int):
             strings.setdefault(shard, []).append(content)
             numbers.setdefault(shard, []).append((anchor, key, text_hash, start, len(content)))
         for shard, found in strings.items():
-            yield {"shard": shard, "strings": zstandard.compress(b"".join(found), 5), "numbers": _pack_numbers(numbers[shard])}
+            yield {"shard": shard, "strings": zstandard.compress(b"".join(found), 3), "numbers": _pack_numbers(numbers[shard])}
         if settled.rows:
             yield {"shard": texts[0][1] % shards, "strings": None, "numbers": _pack_numbers(settled.rows)}
 
