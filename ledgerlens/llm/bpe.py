@@ -32,7 +32,7 @@ from ledgerlens.llm.text import read_documents, texts_udf
 from ledgerlens.session import checkpoint_root
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-RANK, NO_MERGE = 1 << 32, 1 << 63
+RANK, NO_MERGE = 1 << 32, (1 << 63) - 1
 ENCODED = "ids array<int>, decoded string"
 DIGESTS = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
@@ -50,6 +50,14 @@ def _byte_characters() -> dict[str, int]:
 
 # Contractions, letters, digits, other characters and white space; a single space goes with what follows it.
 WORDS = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# A single space between two characters that aren't white space always starts a word.
+GAPS = re.compile(r" (?<!\s )(?!\s)")
+
+
+def pieces(text: str) -> list[str]:
+    """``text`` cut at its ``GAPS``, each space going with what follows it: a quick first cut that divides no word."""
+    first, *others = GAPS.split(text)
+    return [first, *[" " + piece for piece in others]]
 
 
 @dataclass(frozen=True)
@@ -57,12 +65,15 @@ class Vocabulary:
     """Token bytes by id, the id of each single byte, merges by pair of ids, and special tokens by text.
 
     A merge is one number, its rank times ``RANK`` plus the merged id, so
-    that the smallest number is the merge to make first.
+    that the smallest number is the merge to make first.  ``pairs`` and
+    ``pair_steps`` hold the merges again, as sorted arrays.
     """
 
     token_bytes: dict[int, bytes]
-    byte_ids: list[int]
+    byte_ids: np.ndarray
     merges: dict[tuple[int, int], int]
+    pairs: np.ndarray
+    pair_steps: np.ndarray
     special: dict[str, int]
 
     @staticmethod
@@ -79,27 +90,54 @@ class Vocabulary:
             merges[ids[left], ids[right]] = rank * RANK + ids[left + right]
         special = {t["content"]: t["id"] for t in model["added_tokens"]}
         by_id = {i: b for b, i in ids.items()} | {i: text.encode() for text, i in special.items()}
-        return Vocabulary(by_id, [ids[bytes([b])] for b in range(256)], merges, special)
-
-    def merge(self, word: bytes) -> list[int]:
-        """The token ids of a word: the earliest learned pair is merged first, from the left."""
-        ids, find = [self.byte_ids[b] for b in word], self.merges.get
-        if len(ids) > 48:
-            return self._merge_long(ids)
-        steps = [find(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
-        while steps and (step := min(steps)) < NO_MERGE:
-            i = steps.index(step)
-            ids[i:i + 2] = [step % RANK]
-            del steps[i]
-            if i:
-                steps[i - 1] = find((ids[i - 1], ids[i]), NO_MERGE)
-            if i < len(steps):
-                steps[i] = find((ids[i], ids[i + 1]), NO_MERGE)
-        return ids
-
-    def _merge_long(self, ids: list[int]) -> list[int]:
-        """As ``merge``, with a queue of pairs, so that a word of any length takes near-linear time."""
-        n, merges = len(ids), self.merges
+        pairs = np.array([left * RANK + right for left, right in merges] + [NO_MERGE], np.int64)
+        steps, order = np.array([*merges.values(), NO_MERGE], np.int64), np.argsort(pairs)
+        byte_ids = np.array([ids[bytes([b])] for b in range(256)], np.int64)
+        return Vocabulary(by_id, byte_ids, merges, pairs[order], steps[order], special)
+
+    def merge(self, words: list[bytes]) -> list[list[int]]:
+        """The token ids of each word: the earliest learned pair is merged first, from the left.
+
+        All words of up to 64 bytes take their next merge together, in arrays.
+        """
+        merged = [self._merge_long(word) if len(word) > 64 else [] for word in words]
+        short = [i for i, word in enumerate(words) if 0 < len(word) <= 64]
+        word = np.repeat(np.array(short, np.int64), [len(words[i]) for i in short])
+        ids = self.byte_ids[np.frombuffer(b"".join([words[i] for i in short]), np.uint8)]
+        steps = np.full(len(ids), NO_MERGE)
+        inner = np.flatnonzero(word[1:] == word[:-1])
+        steps[inner] = self._steps(ids[inner], ids[inner + 1])
+        while len(word):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            sizes = np.diff(starts, append=len(word))
+            least = np.minimum.reduceat(steps, starts)
+            done = least == NO_MERGE
+            for i, start, size in zip(word[starts[done]].tolist(), starts[done].tolist(), sizes[done].tolist()):
+                merged[i] = ids[start:start + size].tolist()
+            at = np.flatnonzero((steps == np.repeat(least, sizes)) & ~np.repeat(done, sizes))
+            at = at[np.diff(word[at], prepend=-1) != 0]
+            ids[at] = steps[at] % RANK
+            keep = ~np.repeat(done, sizes)
+            keep[at + 1] = False
+            at = np.cumsum(keep)[at] - 1
+            word, ids, steps = word[keep], ids[keep], steps[keep]
+            steps[at] = NO_MERGE
+            changed = np.concatenate([at - 1, at])
+            changed = changed[(changed >= 0) & (changed < len(word) - 1)]
+            changed = changed[word[changed] == word[changed + 1]]
+            steps[changed] = self._steps(ids[changed], ids[changed + 1])
+        return merged
+
+    def _steps(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merge of each pair of ids, or ``NO_MERGE``."""
+        pair = left * RANK + right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.pair_steps[at], NO_MERGE)
+
+    def _merge_long(self, word: bytes) -> list[int]:
+        """As ``merge`` for one word, with a queue of pairs, so that a word of any length takes near-linear time."""
+        ids, merges = self.byte_ids[list(word)].tolist(), self.merges
+        n = len(ids)
         following, before = list(range(1, n + 1)), list(range(-1, n - 1))
         queue = [(merges[pair], i, *pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
         heapq.heapify(queue)
@@ -204,19 +242,26 @@ def frequent_words(docs: DataFrame, text_col: str = "text", one_in_bytes: int =
     corpus is, and there are far fewer.
     """
 
+    def totals(found: Counter) -> pa.RecordBatch:
+        words: dict[str, int] = {}
+        for piece, n in found.items():
+            for word in WORDS.findall(piece):
+                words[word] = words.get(word, 0) + n
+        found.clear()
+        return pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string()), "n": pa.array(words.values(), pa.int64())})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, counts = WORDS.findall, Counter()
+        found = Counter()
         for batch in batches:
             for text in batch[0]:
-                counts.update(split(text.as_py() or ""))
-                if len(counts) > 200_000:
-                    yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
-                    counts.clear()
-        yield pa.RecordBatch.from_pydict({"word": pa.array(list(counts), pa.string()), "n": pa.array(counts.values(), pa.int64())})
+                found.update(pieces(text.as_py() or ""))
+                if len(found) > 200_000:
+                    yield totals(found)
+        yield totals(found)
 
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    totals = docs.select(text_col).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in totals.filter(F.col("n") * one_in_bytes >= size).collect()]
+    counts = docs.select(text_col).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return [r["word"] for r in counts.filter(F.col("n") * one_in_bytes >= size).collect()]
 
 
 def publish_lexicon(spark: SparkSession, content: bytes) -> str:
@@ -262,11 +307,13 @@ class Encoder:
                 memo.clear()
             words = [words_of(text) for text in texts]
             missing = list(set().union(*words).difference(memo))
-            for word, ids in zip(missing, lexicon.find([w.encode() for w in missing])):
+            known = lexicon.find([w.encode() for w in missing])
+            unseen = [i for i, ids in enumerate(known) if ids is None]
+            for i, ids in zip(unseen, vocabulary.merge([missing[i].encode() for i in unseen])):
+                known[i] = ids
+            for word, ids in zip(missing, known):
                 if word in special:
                     ids = [special[word]]
-                elif ids is None:
-                    ids = vocabulary.merge(word.encode())
                 memo[word] = describe(ids, b"".join(map(vocabulary.token_bytes.__getitem__, ids)))
             return [combine(list(map(memo.__getitem__, found))) for found in words]
 
@@ -280,14 +327,14 @@ class Encoder:
 
     def digests(self, text: Column) -> Column:
         """A struct of the number of tokens and SHA-256 sums of the ids, comma-joined, and of the decoded text."""
-        def summary(found: list[tuple]) -> dict:
-            decoded = b"".join([data for _, _, data in found]).decode("utf-8", "replace").encode()
-            return {"n_tokens": sum([n for n, _, _ in found]),
-                    "ids_sha256": hashlib.sha256(",".join([ids for _, ids, _ in found]).encode()).hexdigest(),
+        def summary(found: list[tuple[str, bytes]]) -> dict:
+            ids = ",".join([ids for ids, _ in found])
+            decoded = b"".join([data for _, data in found]).decode("utf-8", "replace").encode()
+            return {"n_tokens": ids.count(",") + 1 if found else 0,
+                    "ids_sha256": hashlib.sha256(ids.encode()).hexdigest(),
                     "decoded_sha256": hashlib.sha256(decoded).hexdigest()}
 
-        return texts_udf(lambda: self._start(
-            lambda ids, data: (len(ids), ",".join(map(str, ids)), data), summary), DIGESTS)(text)
+        return texts_udf(lambda: self._start(lambda ids, data: (",".join(map(str, ids)), data), summary), DIGESTS)(text)
 
 
 def build_encoder(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> Encoder:
@@ -300,8 +347,8 @@ def build_encoder(docs: DataFrame, tokenizer_file: str, text_col: str = "text")
     with open(tokenizer_file, encoding="utf-8") as file:
         content = file.read()
     vocabulary = Vocabulary.parse(content)
-    words = {w.encode() for w in frequent_words(docs, text_col)}
-    return Encoder(content, publish_lexicon(docs.sparkSession, compile_lexicon({w: vocabulary.merge(w) for w in words})))
+    words = [w.encode() for w in frequent_words(docs, text_col)]
+    return Encoder(content, publish_lexicon(docs.sparkSession, compile_lexicon(dict(zip(words, vocabulary.merge(words))))))
 
 
 def document_tokens(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
