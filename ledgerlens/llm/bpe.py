@@ -321,8 +321,8 @@ class Encoder:
 
     def encode(self, text: Column) -> Column:
         """A struct of the token ``ids`` and the text ``decoded`` from them; null counts as empty."""
-        return texts_udf(lambda: self._start(lambda ids, data: (ids, data), lambda found: {
-            "ids": [i for ids, _ in found for i in ids],
+        return texts_udf(lambda: self._start(lambda ids, data: (np.array(ids, np.int32).tobytes(), data), lambda found: {
+            "ids": np.frombuffer(b"".join([ids for ids, _ in found]), np.int32),
             "decoded": b"".join([data for _, data in found]).decode("utf-8", "replace")}), ENCODED, rows=64)(text)
 
     def digests(self, text: Column) -> Column:
