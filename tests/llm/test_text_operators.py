@@ -135,6 +135,26 @@ def test_lexicon_finds_its_words_only(tmp_path):
     assert bpe.Lexicon(str(tmp_path / "l")).find(asked) == [words.get(w) for w in asked]
 
 
+def test_words_merged_together_equal_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)
+    with open(path, encoding="utf-8") as file:
+        vocabulary = bpe.Vocabulary.parse(file.read())
+    draw = random.Random(3)
+    words = ["", "a", *("a" * n for n in (63, 64, 65, 3000))]
+    words += ["".join(draw.choices("etaoinshrdlué中", k=draw.randrange(1, 30))) for _ in range(3000)]
+    tokenizer = Tokenizer.from_file(path)
+    assert vocabulary.merge([w.encode() for w in words]) == [
+        e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]
+    assert vocabulary.merge([]) == []
+
+
+def test_pieces_between_gaps_divide_no_word():
+    draw = random.Random(4)
+    for _ in range(5000):
+        text = "".join(draw.choices(["a", "é", "7", ".", "'s", " ", " ", "\n", "\t", "\x1c", "\x85", "\u3000"], k=draw.randrange(12)))
+        assert [w for piece in bpe.pieces(text) for w in bpe.WORDS.findall(piece)] == bpe.WORDS.findall(text)
+
+
 def test_quality_counts(spark, odd, empty):
     more = spark.createDataFrame([(50, "a b c a b c a b\na b\n\na b #|", "s1", None, "")], SCHEMA)
     measured = quality.judge_documents(odd.drop("n_words").union(more.drop("n_words"))).collect()
