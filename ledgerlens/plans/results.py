@@ -105,14 +105,16 @@ def build_result_links(spark: SparkSession, tables_dir: str, host: str = DEFAULT
     """Risk-overview link of every completed run.
 
     Without ``organization`` the organization id is taken from the runs' own
-    stored links (the most common one).
+    stored links (the most common one); where no run has a stored link, the
+    links are null.
     """
     runs = LedgerTables(spark, tables_dir).analysis_runs
     if organization is None:
-        organization = _stored_organization(runs) or "unknown"
+        organization = _stored_organization(runs)
     completed = runs.filter(F.col("status") == "COMPLETED")
-    return completed.select("analysis_result_id", result_link(
-        F.lit(host), F.lit(organization), F.col("engagement_id"), F.col("analysis_result_id")).alias("link"))
+    link = F.lit(None).cast("string") if organization is None else result_link(
+        F.lit(host), F.lit(organization), F.col("engagement_id"), F.col("analysis_result_id"))
+    return completed.select("analysis_result_id", link.alias("link"))
 
 
 def _stored_organization(runs: DataFrame) -> str | None:

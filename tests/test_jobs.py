@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import analysis, ledger_reports, models, publish
+from ledgerlens.plans import analysis, ledger_reports, models, publish, results
 from ledgerlens.plans.common import LedgerTables
 from tests.conftest import duck, tables_dir
 
@@ -158,3 +158,12 @@ def test_publish_and_export_failure_paths(spark):
         publish.export_table({"gl_journal_lines": df}, "gl_journal_lines", {"risk": {"$lte": 1}})
     with pytest.raises(ValueError, match="fields"):
         publish.export_table({"gl_journal_lines": df}, "gl_journal_lines", {}, ["rowid", "nope"])
+
+
+def test_result_links_are_null_without_a_stored_organization(spark, tmp_path):
+    runs = LedgerTables(spark, tables_dir()).analysis_runs
+    runs.withColumn("result_url", F.lit(None).cast("string")).write.parquet(str(tmp_path / "analysis_runs.parquet"))
+    links = results.build_result_links(spark, str(tmp_path))
+    assert links.count() > 0 and links.filter("link is not null").count() == 0
+    named = results.build_result_links(spark, str(tmp_path), organization="acme")
+    assert named.filter(~F.col("link").contains("/organization/acme/")).count() == 0
