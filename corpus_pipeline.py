@@ -46,8 +46,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's token ids."""
     encoder = bpe.build_encoder(docs, os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
-    return docs.select("doc_id", encoder.encode(F.col("text")).alias("tokens")).select(
-        "doc_id", F.col("tokens.ids").alias("ids"), F.size("tokens.ids").cast("bigint").alias("n_tokens"))
+    return docs.select("doc_id", encoder.encode(F.col("text")).alias("ids")).withColumn(
+        "n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [

@@ -33,7 +33,6 @@ from ledgerlens.session import checkpoint_root
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK, NO_MERGE = 1 << 32, (1 << 63) - 1
-ENCODED = "ids array<int>, decoded string"
 DIGESTS = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
 
@@ -320,10 +319,18 @@ class Encoder:
         return several
 
     def encode(self, text: Column) -> Column:
-        """A struct of the token ``ids`` and the text ``decoded`` from them; null counts as empty."""
-        return texts_udf(lambda: self._start(lambda ids, data: (np.array(ids, np.int32).tobytes(), data), lambda found: {
-            "ids": np.frombuffer(b"".join([ids for ids, _ in found]), np.int32),
-            "decoded": b"".join([data for _, data in found]).decode("utf-8", "replace")}), ENCODED, rows=64)(text)
+        """The token ids of each text, as an array; null counts as empty."""
+        return texts_udf(lambda: self._start(
+            lambda ids, data: np.array(ids, np.int32).tobytes(),
+            lambda found: np.frombuffer(b"".join(found), np.int32)), "array<int>", rows=64)(text)
+
+    def decode(self, ids: Column) -> Column:
+        """The text that token ids stand for; null counts as empty, and broken UTF-8 gives replacement characters."""
+        def start():
+            token_bytes = Vocabulary.parse(self.vocabulary).token_bytes
+            return lambda rows: [b"".join(map(token_bytes.__getitem__, row or ())).decode("utf-8", "replace") for row in rows]
+
+        return texts_udf(start, "string", rows=64)(ids)
 
     def digests(self, text: Column) -> Column:
         """A struct of the number of tokens and SHA-256 sums of the ids, comma-joined, and of the decoded text."""

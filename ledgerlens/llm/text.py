@@ -5,7 +5,9 @@ from __future__ import annotations
 import string
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -31,9 +33,22 @@ def hash_fold(column: Column, folds: int) -> Column:
     return F.pmod(F.crc32(column.cast("string").cast("binary")), F.lit(folds))
 
 
+def _groups(batch: pa.Array, rows: int, size: int = 4 << 20) -> Iterator[pa.Array]:
+    """Consecutive parts of up to ``rows`` values and, for texts, ``size`` bytes, but one value at least."""
+    measured = pa.types.is_string(batch.type) or pa.types.is_binary(batch.type)
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch), 0).to_numpy(zero_copy_only=False), dtype=np.int64) if measured else None
+    i = 0
+    while i < len(batch):
+        j = min(i + rows, len(batch))
+        if measured:
+            j = max(i + 1, min(j, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + size, "right"))))
+        yield batch.slice(i, j - i)
+        i = j
+
+
 def texts_udf(start: Callable[[], Callable[[list], list]], returns: str | DataType,
               rows: int = 256) -> Callable[[Column], Column]:
-    """An Arrow function of a column that handles up to ``rows`` values at a time, to bound its memory.
+    """An Arrow function of a column that handles a few values at a time (see ``_groups``), to bound its memory.
 
     ``start`` runs once per task and gives the function from a list of
     values, null included, to the list of their results, so that tables and
@@ -45,8 +60,8 @@ def texts_udf(start: Callable[[], Callable[[list], list]], returns: str | DataTy
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         several = start()
         for batch in batches:
-            for i in range(0, len(batch), rows):
-                yield pa.array(several(batch.slice(i, rows).to_pylist()), type=arrow_type)
+            for part in _groups(batch, rows):
+                yield pa.array(several(part.to_pylist()), type=arrow_type)
 
     apply.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(apply, returnType=spark_type)

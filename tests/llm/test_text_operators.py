@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerlens.llm import (
-    bpe, contamination, language, licenses, line_dedup, pii, quality, simhash, substring_dedup, suffixes, toxicity,
+    bpe, contamination, language, licenses, line_dedup, pii, quality, simhash, substring_dedup, suffixes, text, toxicity,
 )
 from tests.conftest import tables_dir
 
@@ -42,6 +43,12 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_long_texts_are_handled_a_few_at_a_time():
+    batch = pa.array(["a" * 5, None, "b" * 4, "c" * 20, "", "d"])
+    assert [p.to_pylist() for p in text._groups(batch, 3, size=10)] == [["a" * 5, None, "b" * 4], ["c" * 20], ["", "d"]]
+    assert [len(p) for p in text._groups(pa.array([[1], [2], [3]]), 2)] == [2, 1]
+
+
 def test_fingerprints_and_classes(spark, odd, empty):
     rows = odd.select("doc_id", "text").collect()
 
@@ -122,9 +129,10 @@ def test_tokens_equal_the_tokenizer_and_decode_to_the_text(spark, odd, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)
     tokenizer = Tokenizer.from_file(path)
     encoder = bpe.build_encoder(odd, path)
-    for r in odd.select("text", encoder.encode(F.col("text")).alias("t")).collect():
-        assert r["t"]["ids"] == tokenizer.encode(r["text"] or "", add_special_tokens=False).ids
-        assert r["t"]["decoded"] == (r["text"] or "")
+    encoded = odd.select("text", encoder.encode(F.col("text")).alias("ids"))
+    for r in encoded.withColumn("decoded", encoder.decode(F.col("ids"))).collect():
+        assert r["ids"] == tokenizer.encode(r["text"] or "", add_special_tokens=False).ids
+        assert r["decoded"] == (r["text"] or "")
     assert empty.select(bpe.build_encoder(empty, path).encode(F.col("text"))).count() == 0
 
 
