@@ -153,7 +153,8 @@ def monetary_unit_sample(df: DataFrame, value: str, order: Sequence[str], n: int
         F.sum("_slice_total").over(Window.partitionBy()).alias("_total"),
     )
     w = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = sliced.withColumn("_run", F.sum("_cents").over(w))
+    # As many tasks as slices, so that no task sorts several of them.
+    running = sliced.repartition(sliced.rdd.getNumPartitions(), "_slice").withColumn("_run", F.sum("_cents").over(w))
     # ``offsets`` has one row per slice (the number of slices is fixed above),
     # so broadcasting it is bounded whatever the data size.
     joined = running.join(F.broadcast(offsets), "_slice")
@@ -183,24 +184,16 @@ def number_copies(df: DataFrame, occurrence: str = "occurrence", chunk: int = 10
     """Every row with ``occurrence`` numbering identical rows 1, 2, ... .
 
     Identical rows are counted with one aggregate (combined map-side), then
-    regenerated by exploding ``1..count``.  Groups with more than ``chunk``
-    copies are first split into chunks that are spread over tasks, so one
-    huge group of copies neither builds a huge array nor lands in one task.
+    regenerated in chunks of up to ``chunk`` numbers that are spread over
+    tasks, so one huge group of copies neither builds a huge array nor lands
+    in one task.
     """
     cols = df.columns
     counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    small = counts.filter(F.col("_copies") <= chunk).withColumn(
-        occurrence, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    big = counts.filter(F.col("_copies") > chunk).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), ((F.col("_copies") - 1) / chunk).cast("int"))))
-    big = big.repartition(F.col("_chunk"), *[F.col(c) for c in cols]).withColumn(
-        occurrence,
-        F.explode(F.sequence(
-            (F.col("_chunk") * chunk + 1).cast("int"),
-            F.least((F.col("_chunk") + 1) * chunk, F.col("_copies")).cast("int"),
-        )),
-    ).drop("_chunk")
-    return small.unionByName(big).drop("_copies").withColumn(occurrence, F.col(occurrence).cast("int"))
+    first = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"), F.lit(chunk).cast("bigint")))
+    chunks = counts.withColumn("_first", first).repartition(F.col("_first"), *[F.col(f"`{c}`") for c in cols])
+    last = F.least(F.col("_first") + chunk - 1, F.col("_copies"))
+    return chunks.withColumn(occurrence, F.explode(F.sequence("_first", last).cast("array<int>"))).drop("_first", "_copies")
 
 
 def run_pairs(runs: DataFrame) -> DataFrame:

@@ -101,13 +101,15 @@ def analysis_ledger(lines: DataFrame, sources: DataFrame, analysis_id: str) -> D
 
 def run_analysis(ledger: DataFrame, sources: DataFrame, chart: DataFrame, periods: DataFrame,
                  results_root: str, rules: list[Rule] | None = None,
-                 analysis_result_id: str | None = None) -> AnalysisOutcome:
+                 analysis_result_id: str | None = None, engagement_id: str | None = None) -> AnalysisOutcome:
     """Validate ``ledger`` and, unless blocked, score it and write result tables.
 
     Line results go to ``<results_root>/lines`` and transaction results to
     ``<results_root>/transactions``, each partitioned by
-    ``analysis_result_id``.  When accounts are unverified the outcome is
-    blocked and nothing is written; ``outcome.unverified`` lists them.
+    ``analysis_result_id``.  The last step records the run, so that
+    :func:`analysis_runs_table` lists finished runs only.  When accounts are
+    unverified the outcome is blocked and nothing is written;
+    ``outcome.unverified`` lists them.
     """
     spark = ledger.sparkSession
     # The report (one row per source file and check) is computed and kept on
@@ -124,11 +126,12 @@ def run_analysis(ledger: DataFrame, sources: DataFrame, chart: DataFrame, period
     validation = spark.read.parquet(validation_path)
     scored = score_ledger(ledger, rules, names_col=None).withColumn("analysis_result_id", F.lit(result_id))
     lines_path = f"{results_root}/lines/analysis_result_id={result_id}"
-    scored.select(*LINE_RESULT_COLUMNS[:-1]).write.mode("overwrite").parquet(lines_path)
+    scored.select(*LINE_RESULT_COLUMNS[:-1], "company_code").write.mode("overwrite").parquet(lines_path)
     written = spark.read.parquet(lines_path).withColumn("analysis_result_id", F.lit(result_id))
     tx = agg.rollup_transactions(written)
     tx_path = f"{results_root}/transactions/analysis_result_id={result_id}"
     tx.drop("analysis_result_id").write.mode("overwrite").parquet(tx_path)
+    record_run(sources.join(validation.select("source_id"), "source_id", "left_semi"), results_root, result_id, engagement_id)
     return AnalysisOutcome(
         validation, unverified, blocked=False, analysis_result_id=result_id,
         lines=written.select(*LINE_RESULT_COLUMNS),
@@ -136,6 +139,19 @@ def run_analysis(ledger: DataFrame, sources: DataFrame, chart: DataFrame, period
     )
 
 
+def record_run(sources: DataFrame, results_root: str, result_id: str, engagement_id: str | None = None) -> None:
+    """Add a completed run to ``<results_root>/runs``: the analysis of its ``sources`` (the first of several) and the time."""
+    sources.agg(F.min("analysis_id").alias("analysis_id")).select(
+        F.lit(result_id).alias("analysis_result_id"), "analysis_id", F.lit(engagement_id).cast("string").alias("engagement_id"),
+        F.lit("COMPLETED").alias("status"), F.current_timestamp().alias("completed_ts"),
+    ).write.mode("append").parquet(f"{results_root}/runs")
+
+
+def analysis_runs_table(spark: SparkSession, results_root: str) -> DataFrame:
+    """All completed runs under ``results_root``, as the latest-run and task jobs read them."""
+    return spark.read.parquet(f"{results_root}/runs")
+
+
 def result_lines_table(spark: SparkSession, results_root: str) -> DataFrame:
     """All runs' line results (partition column ``analysis_result_id`` included)."""
     return spark.read.parquet(f"{results_root}/lines")

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.plans.common import LedgerTables
 from ledgerlens.session import work_path
 from ledgerlens.sources.tables import overwrite_path
 from ledgerlens.streaming.feed import feed_quarantine as quarantine_records
-from ledgerlens.streaming.feed import first_by_seq, loadable, parse_feed
+from ledgerlens.streaming.feed import loadable, parse_feed
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -21,9 +21,6 @@ def feed_quarantine(spark: SparkSession, tables_dir: str, target: str | None = N
 
 
 MERGED_COLUMNS = ["rowid", "txid", "account", "effective_date", "amount"]
-# Which ledger line represents a repeated rowid: first by source and line
-# number, then by content (nulls first) so that the choice is always the same.
-LEDGER_PRECEDENCE = ["source_id", "line_no", "txid", "account", "effective_date", "amount"]
 
 
 def merge_feed_into_ledger(ledger: DataFrame, feed: DataFrame) -> DataFrame:
@@ -32,16 +29,17 @@ def merge_feed_into_ledger(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     The ledger keeps one line per ``rowid`` (first by source, then line
     number, then content) and wins over the feed; feed rowids not in the ledger are
     inserted (first record by ``seq``).  ``origin`` says where each row
-    came from.  Both sides are reduced to one row per ``rowid`` with
-    map-side combined aggregates before the anti-join.
+    came from.  Both sides are grouped together, once, with the ledger
+    taking precedence.
     """
-    target = ledger.filter(F.col("rowid").isNotNull()).groupBy("rowid").agg(
-        F.min_by(F.struct(*MERGED_COLUMNS[1:]), F.struct(*LEDGER_PRECEDENCE)).alias("_r"))
-    target = target.select("rowid", *[F.col(f"_r.{c}").alias(c) for c in MERGED_COLUMNS[1:]]).withColumn(
-        "origin", F.lit("ledger"))
-    source = first_by_seq(loadable(parse_feed(feed))).select(*MERGED_COLUMNS).withColumn("origin", F.lit("feed"))
-    inserted = source.join(target.select("rowid"), "rowid", "left_anti")
-    return target.unionByName(inserted)
+    def ranked(rows: DataFrame, origin: str, source: Column, position: str) -> DataFrame:
+        order = F.struct(F.lit(origin == "feed").alias("feed"), source.cast("string").alias("source_id"),
+                         F.col(position).cast("bigint").alias("position"), *MERGED_COLUMNS[1:])
+        return rows.select("rowid", order.alias("order"), F.struct(*MERGED_COLUMNS[1:], F.lit(origin).alias("origin")).alias("line"))
+
+    both = ranked(ledger.filter(F.col("rowid").isNotNull()), "ledger", F.col("source_id"), "line_no").union(
+        ranked(loadable(parse_feed(feed)), "feed", F.lit(None), "seq"))
+    return both.groupBy("rowid").agg(F.min_by("line", "order").alias("line")).select("rowid", "line.*")
 
 
 def upsert_ledger_lines(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

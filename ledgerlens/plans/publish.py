@@ -13,7 +13,7 @@ from ledgerlens.plans.common import DEFAULT_RUN_SQL, LATEST_RUNS_SQL, LedgerTabl
 from ledgerlens.schemas import JOURNAL_LINES, RESULT_LINES, select_schema
 from ledgerlens.session import work_path
 from ledgerlens.sources.csv import read_csv_typed, write_csv, write_single_gzip_csv
-from ledgerlens.sources.tables import overwrite_path
+from ledgerlens.sources.tables import overwrite_path, overwrite_table, scan_table
 
 DEFAULT_TXID_BOUND = 100000050000
 
@@ -72,26 +72,33 @@ def export_result_lines(spark: SparkSession, tables_dir: str, run: str | None =
     return read_csv_typed(spark, path, schema)
 
 
-def publish_results(df: DataFrame, threshold: int, target: str, coerce_dates: bool = True) -> DataFrame:
+def publish_results(df: DataFrame, threshold: int, target: str | None, coerce_dates: bool = True,
+                    table: str | None = None) -> DataFrame:
     """Keep ``risk >= threshold``, parse ``_date`` columns and overwrite the table at ``target``.
 
+    ``table`` names a catalog table to overwrite; its files go to ``target``,
+    or to the catalog's own place without one.
+
     Coercion fails (``KeyError``) when no column name contains ``_date``.
     Returns the published table read back.
     """
     out = filter_risk(df, threshold)
     if coerce_dates:
         out = coerce_columns(out)
+    if table is not None:
+        overwrite_table(out, table, path=target)
+        return scan_table(df.sparkSession, table)
     overwrite_path(out, target)
     return df.sparkSession.read.parquet(target)
 
 
 def publish_results_table(spark: SparkSession, tables_dir: str, run: str | None = None, threshold: int = 0,
-                          target: str | None = None) -> DataFrame:
-    """Publish one run's lines at or above a threshold with ``_date`` columns as dates."""
+                          target: str | None = None, table: str = "published_results") -> DataFrame:
+    """Publish one run's lines at or above a threshold as catalog table ``table``, with ``_date`` columns as dates."""
     t = LedgerTables(spark, tables_dir)
     run = default_run(t, run)
     lines = t.result_lines.filter(F.col("analysis_result_id") == run)
-    return publish_results(lines, threshold, target or work_path(spark, "published_results"))
+    return publish_results(lines, threshold, target or work_path(spark, "published_results"), table=table)
 
 
 def publish_high_risk_transactions(spark: SparkSession, tables_dir: str, threshold: int = 3000,

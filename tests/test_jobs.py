@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import tempfile
 
 import pytest
@@ -167,3 +169,25 @@ def test_result_links_are_null_without_a_stored_organization(spark, tmp_path):
     assert links.count() > 0 and links.filter("link is not null").count() == 0
     named = results.build_result_links(spark, str(tmp_path), organization="acme")
     assert named.filter(~F.col("link").contains("/organization/acme/")).count() == 0
+
+
+def test_unusual_lines_score_above_the_others(spark):
+    """Made-up lines: each preparer has habits, and three lines break them."""
+    def line(i, by, account, amount, hour, days):
+        day = dt.date(2025, 3, 3) + dt.timedelta(days=i % 5)
+        entered = dt.datetime(2025, 3, 3, hour, tzinfo=dt.timezone.utc) + dt.timedelta(days=i % 5 + days)
+        return i, by, account, decimal.Decimal(amount), day, entered, "erp", "C1", "USD"
+
+    usual = [line(i, f"p{i % 3}", f"a{i % 3}{i % 4}", 100 + i % 7, 9 + i % 3, 0) for i in range(600)]
+    odd = [line(1001, "p0", "a21", 900_000, 3, 0), line(1002, "p1", "a10", 100, 23, 800), line(1003, "p2", "a00", 5, 2, 0)]
+    lines = spark.createDataFrame(usual + odd, "rowid long, entered_by string, account string, amount decimal(18,2), "
+                                  "effective_date date, entry_ts timestamp, source_system string, company_code string, currency string")
+    top = models.anomaly_scores(lines).orderBy(F.desc("anomaly_score")).limit(3).collect()
+    assert {r["rowid"] for r in top} == {1001, 1002, 1003}
+
+
+def test_results_are_published_as_a_catalog_table(spark):
+    published = publish.publish_results_table(spark, tables_dir(), table="published_for_test")
+    assert spark.table("published_for_test").count() == published.count() > 0
+    again = publish.publish_results_table(spark, tables_dir(), threshold=5000, table="published_for_test")
+    assert again.filter("risk < 5000").count() == 0 and dict(again.dtypes)["posted_date"] == "date"
