@@ -18,11 +18,11 @@ from ledgerlens.session import stored
 
 
 def document_lines(docs: DataFrame, id_col: str, site_col: str, text_col: str, min_chars: int) -> DataFrame:
-    """Positions and hashes of the lines, trimmed, that have ``min_chars`` characters or more."""
+    """Positions and hashes of the lines, trimmed, that have a word, or ``min_chars`` characters or more."""
     line = F.trim(F.col("line"))
     return docs.select(F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.xxhash64(text_col).alias("text_hash"),
                        F.posexplode(F.split(text_col, "\n")).alias("position", "line")).filter(
-        F.char_length(line) >= min_chars).select("id", "site", "text_hash", "position", F.xxhash64(line).alias("line"))
+        F.col("line").rlike(r"[\p{L}\p{N}]") | (F.char_length(line) >= min_chars)).select("id", "site", "text_hash", "position", F.xxhash64(line).alias("line"))
 
 
 def shared_lines(lines: DataFrame, min_sites: int = 10, sketch_bits: int = 12) -> DataFrame:
@@ -49,8 +49,9 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 2
     The document with the smallest id keeps its copy of such a line, so what
     a group of copied documents says is not lost; every other document loses
     it, and stays with an empty text if nothing is left.  Lines compare
-    without surrounding blanks; shorter ones than ``min_chars`` are never
-    removed.  Null texts stay null.  ``count_col`` adds the number of lines
+    without surrounding blanks.  Those without a letter or digit, such as
+    blank lines and closing brackets, are never removed if they are shorter
+    than ``min_chars``.  Null texts stay null.  ``count_col`` adds the number of lines
     removed.
     """
     lines = document_lines(docs, id_col, site_col, text_col, min_chars)

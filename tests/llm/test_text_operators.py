@@ -195,6 +195,13 @@ def test_lines_on_many_sites_stay_in_the_first_document(spark, empty):
     assert line_dedup.remove_shared_lines(empty).columns == empty.columns
 
 
+def test_short_lines_on_many_sites_are_removed(spark):
+    docs = spark.createDataFrame([(i, f"Menu\n\nown line {i}\n}}\n{'-' * 30}", f"site{i}", None, "") for i in range(12)], SCHEMA)
+    found = {r["doc_id"]: r["text"] for r in line_dedup.remove_shared_lines(docs).collect()}
+    assert found[0] == f"Menu\n\nown line 0\n}}\n{'-' * 30}"
+    assert all(found[i] == f"\nown line {i}\n}}" for i in range(1, 12))
+
+
 def test_contamination(spark, odd, empty):
     item, short = made_up(70, 30), "only four words here"
     tests = spark.createDataFrame([(1, item), (2, short), (3, None), (4, item), (5, "")], "item_id bigint, text string")
