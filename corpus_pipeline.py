@@ -26,8 +26,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more sites share; the first document keeps its copy."""
-    return line_dedup.remove_shared_lines(docs)
+    """Documents without the lines that ten or more sites share; the first document keeps its copy.
+
+    Long passages that fewer sites share stay until near duplicates are gone,
+    which could not be recognized without them.
+    """
+    return line_dedup.remove_shared_lines(docs, passage_sites=10)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,6 +41,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     return docs.join(broadcast_if_small(others), docs["doc_id"] == others["copy_id"], "left_anti")
 
 
+def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of every near-duplicate class, without the long passages that an earlier one on another site has."""
+    return line_dedup.remove_shared_lines(stored(keep_one_of_near_duplicates(spark, docs, sf_dir), "without-copies"))
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands in benchmark items."""
     found = contamination.with_hits(docs, read_table(spark, sf_dir, "benchmark"))
@@ -53,7 +62,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("toxicity", drop_toxic),
     ("line_dedup", drop_shared_lines),
-    ("simhash_near_dedup", keep_one_of_near_duplicates),
+    ("simhash_near_dedup", drop_copies),
     ("benchmark_decontamination", drop_contaminated),
     ("bpe_encoding", encode),
 ]

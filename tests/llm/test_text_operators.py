@@ -202,6 +202,24 @@ def test_short_lines_on_many_sites_are_removed(spark):
     assert all(found[i] == f"\nown line {i}\n}}" for i in range(1, 12))
 
 
+def test_long_passages_on_two_sites_stay_in_the_first_document(spark):
+    passage, shorter, own = made_up(3, 50), made_up(4, 49), made_up(5, 60)
+    docs = spark.createDataFrame([(i, f"{passage}\n{shorter}\nend {i}", f"site{i % 2}", None, "") for i in range(4)]
+                                 + [(i, own, "site1", None, "") for i in (10, 11)], SCHEMA)
+    found = {r["doc_id"]: r["text"] for r in line_dedup.remove_shared_lines(docs).collect()}
+    assert found[0] == f"{passage}\n{shorter}\nend 0" and found[10] == found[11] == own
+    assert all(found[i] == f"{shorter}\nend {i}" for i in range(1, 4))
+
+
+def test_pipeline_removes_near_copies_whole_and_then_passages(spark):
+    passage, lines = made_up(6, 60), [made_up(s, 60) for s in range(20, 40)]
+    texts = ["\n".join(lines), "\n".join([*lines, "short end"]), f"{passage}\n{made_up(7, 90)}", f"{made_up(8, 90)}\n{passage}"]
+    docs = spark.createDataFrame([(i, t, f"site{i}", None, "") for i, t in enumerate(texts)], SCHEMA)
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.drop_copies):
+        docs = stage(spark, docs, "")
+    assert {r["doc_id"]: r["text"] for r in docs.collect()} == {0: texts[0], 2: texts[2], 3: made_up(8, 90)}
+
+
 def test_contamination(spark, odd, empty):
     item, short = made_up(70, 30), "only four words here"
     tests = spark.createDataFrame([(1, item), (2, short), (3, None), (4, item), (5, "")], "item_id bigint, text string")
