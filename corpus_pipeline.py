@@ -53,10 +53,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's token ids."""
+    """Every document's token ids, and a digest of the text decoded from them."""
     encoder = bpe.build_encoder(docs, os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
-    return docs.select("doc_id", encoder.encode(F.col("text")).alias("ids")).withColumn(
-        "n_tokens", F.size("ids").cast("bigint"))
+    return docs.select("doc_id", encoder.encode_and_decode(F.col("text")).alias("tokens")).select(
+        "doc_id", "tokens.ids", F.size("tokens.ids").cast("bigint").alias("n_tokens"), "tokens.decoded_sha256")
 
 
 STAGES = [

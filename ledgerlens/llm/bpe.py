@@ -275,6 +275,11 @@ def publish_lexicon(spark: SparkSession, content: bytes) -> str:
     return name
 
 
+def _decoded_digest(parts: list[bytes]) -> str:
+    """The SHA-256 sum of the text that decoded tokens make up."""
+    return hashlib.sha256(b"".join(parts).decode("utf-8", "replace").encode()).hexdigest()
+
+
 @dataclass(frozen=True)
 class Encoder:
     """The vocabulary file's content and the name of the published lexicon."""
@@ -332,14 +337,22 @@ class Encoder:
 
         return texts_udf(start, "string", rows=64)(ids)
 
+    def encode_and_decode(self, text: Column) -> Column:
+        """A struct of the token ids of each text and the SHA-256 sum of the text decoded from them."""
+        def both(found: list[tuple[bytes, bytes]]) -> dict:
+            return {"ids": np.frombuffer(b"".join([ids for ids, _ in found]), np.int32),
+                    "decoded_sha256": _decoded_digest([data for _, data in found])}
+
+        return texts_udf(lambda: self._start(lambda ids, data: (np.array(ids, np.int32).tobytes(), data), both),
+                         "ids array<int>, decoded_sha256 string", rows=64)(text)
+
     def digests(self, text: Column) -> Column:
         """A struct of the number of tokens and SHA-256 sums of the ids, comma-joined, and of the decoded text."""
         def summary(found: list[tuple[str, bytes]]) -> dict:
             ids = ",".join([ids for ids, _ in found])
-            decoded = b"".join([data for _, data in found]).decode("utf-8", "replace").encode()
             return {"n_tokens": ids.count(",") + 1 if found else 0,
                     "ids_sha256": hashlib.sha256(ids.encode()).hexdigest(),
-                    "decoded_sha256": hashlib.sha256(decoded).hexdigest()}
+                    "decoded_sha256": _decoded_digest([data for _, data in found])}
 
         return texts_udf(lambda: self._start(lambda ids, data: (",".join(map(str, ids)), data), summary), DIGESTS)(text)
 

@@ -136,6 +136,16 @@ def test_tokens_equal_the_tokenizer_and_decode_to_the_text(spark, odd, empty):
     assert empty.select(bpe.build_encoder(empty, path).encode(F.col("text"))).count() == 0
 
 
+def test_pipeline_decodes_what_it_encodes(spark, odd):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
+    texts = odd.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
+    found = corpus_pipeline.encode(spark, odd, "").join(texts, "doc_id").withColumn("expected", F.sha2("text", 256)).collect()
+    assert len(found) == odd.count()
+    for r in found:
+        assert r["ids"] == tokenizer.encode(r["text"], add_special_tokens=False).ids and r["n_tokens"] == len(r["ids"])
+        assert r["decoded_sha256"] == r["expected"]
+
+
 def test_lexicon_finds_its_words_only(tmp_path):
     words = {w.encode(): [i, i + 1] for i, w in enumerate(["tap", "taps", "top", "tops", "a"])}
     (tmp_path / "l").write_bytes(bpe.compile_lexicon(words))
