@@ -35,10 +35,24 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate class."""
-    classes = simhash.near_duplicate_classes(docs)
-    others = stored(classes.filter(F.col("id") != F.col("component_id")).select(F.col("id").alias("copy_id")), "copies")
-    return docs.join(broadcast_if_small(others), docs["doc_id"] == others["copy_id"], "left_anti")
+    """One row of every near-duplicate class: the one with the smallest id, null ids last.
+
+    Rows are told apart by id and text together; of repeated rows, one stays.
+    """
+    key = F.xxhash64("doc_id", "text")
+    rows = stored(docs.groupBy(key.alias("id")).agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")), "document-keys")
+    classes = simhash.near_duplicate_classes(docs.select(key.alias("key"), "text"), id_col="key")
+    members = stored(rows.join(classes.select("id", "component_id").distinct(), "id"), "near-duplicates")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "id")).alias("first")).select("first.id")
+    copies = stored(members.join(first, "id", "left_anti").select(F.col("id").alias("key")), "copies")
+    kept = docs.join(broadcast_if_small(copies), key == copies["key"], "left_anti")
+    repeated = stored(rows.filter("n > 1").select(F.col("id").alias("key")), "repeated-rows")
+    if repeated.isEmpty():
+        return kept
+    again = broadcast_if_small(repeated)
+    return kept.join(again, key == repeated["key"], "left_anti").union(
+        kept.join(again, key == repeated["key"], "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -230,6 +230,14 @@ def test_pipeline_removes_near_copies_whole_and_then_passages(spark):
     assert {r["doc_id"]: r["text"] for r in docs.collect()} == {0: texts[0], 2: texts[2], 3: made_up(8, 90)}
 
 
+def test_one_row_of_every_near_duplicate_class_stays(spark):
+    copied, unique, nameless = made_up(50, 80), made_up(51, 80), made_up(52, 80)
+    rows = [(1, copied), (1, copied), (2, copied), (2, unique), (None, copied), (None, nameless), (None, nameless), (3, None), (4, "")]
+    docs = spark.createDataFrame([(i, t, "site", None, "") for i, t in rows], SCHEMA)
+    found = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in found) == Counter([(1, copied), (2, unique), (None, nameless), (3, None)])
+
+
 def test_contamination(spark, odd, empty):
     item, short = made_up(70, 30), "only four words here"
     tests = spark.createDataFrame([(1, item), (2, short), (3, None), (4, item), (5, "")], "item_id bigint, text string")
