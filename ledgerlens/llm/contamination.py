@@ -60,18 +60,18 @@ def find_passages(docs: DataFrame, tests: DataFrame, window: int = 13, slop: int
     One row per place: ``id`` and ``text_hash`` of the document, ``start`` (in
     words, from 0), ``n_words`` of the window, its ``items``, and ``exact``.
     An exact match is the whole phrase.  Otherwise the two rarest terms of
-    the window stand within ``slop`` words of their relative position.  A
-    window with a term that no training text has is dropped at once, as it
-    cannot occur.
+    the window, among those that the training texts have, stand within
+    ``slop`` words of their relative position.  A window of several words is
+    dropped at once if the texts have fewer than two of them.
     """
     windows = stored(test_windows(tests, window, text_col=text_col), "test-windows")
     vocabulary = stored(windows.select(F.explode("words").alias("term")).distinct(), "test-vocabulary")
     counts = stored(term_counts(docs, vocabulary, text_col), "test-term-counts")
-    by_rarity = Window.partitionBy("words").orderBy("n", "offset")
+    by_rarity = Window.partitionBy("words").orderBy(F.col("n").asc_nulls_last(), "offset")
     ranked = windows.select("words", "items", F.posexplode("words").alias("offset", "term")).join(
         broadcast_if_small(counts), "term", "left").select(
         "*", F.row_number().over(by_rarity).alias("rank"), F.count("n").over(Window.partitionBy("words")).alias("known"))
-    lookup = stored(ranked.filter((F.col("known") == F.size("words")) & (F.col("rank") <= 2)).groupBy("words").agg(
+    lookup = stored(ranked.filter((F.col("known") >= F.least(F.size("words"), F.lit(2))) & (F.col("rank") <= 2)).groupBy("words").agg(
         F.first("items").alias("items"), F.min(F.struct("rank", "term", "offset")).alias("rarest"),
         F.max(F.struct("rank", "term", "offset")).alias("second")).select(
         F.col("rarest.term").alias("term"), F.col("rarest.offset").alias("offset"), "second", "words", "items"), "test-lookup")

@@ -251,6 +251,14 @@ def test_contamination(spark, odd, empty):
     assert contamination.with_hits(docs, tests.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_a_copied_item_with_its_unusual_word_replaced_is_near(spark):
+    words = made_up(71, 13).split()
+    tests = spark.createDataFrame([(1, " ".join([*words[:6], "unheard", *words[7:]]))], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, f"Before {' '.join(words)} after"), (2, "nothing of it")], "doc_id bigint, text string")
+    found = {r["row"]["doc_id"]: r for r in contamination.with_hits(docs, tests).collect()}
+    assert found[1]["near_places"] == 1 and found[1]["n_hit"] == found[2]["near_places"] == 0
+
+
 def test_pseudonyms_keep_format_and_link_equal_values(spark, odd):
     # The numbers and addresses are made up for the test.
     texts = ["4111 1111 1111 1111 and 4111111111111111", "call +1 (974) 555-3436.", "1.2.3.4 not 1.2.3.4.5", "123-45-6789",
