@@ -67,6 +67,20 @@ def texts_udf(start: Callable[[], Callable[[list], list]], returns: str | DataTy
     return F.arrow_udf(apply, returnType=spark_type)
 
 
+def arrays_udf(several: Callable[[pa.Array], pa.Array], returns: str, rows: int = 4096) -> Callable[[Column], Column]:
+    """An Arrow function of a column from some values to their results, as arrays; ``_groups`` bounds its memory."""
+    spark_type = _parse_datatype_string(returns)
+    arrow_type = to_arrow_type(spark_type)
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in _groups(batch, rows):
+                yield several(part).cast(arrow_type)
+
+    apply.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(apply, returnType=spark_type)
+
+
 def text_udf(start: Callable[[], Callable], returns: str | DataType) -> Callable[[Column], Column]:
     """As ``texts_udf``, for a function of a single value."""
 
