@@ -90,6 +90,24 @@ def _range_slices(df: DataFrame, order: Sequence[str], n_slices: int | None) ->
     return df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
 
 
+def number_rows(df: DataFrame, key: str, order: Sequence[str], number_col: str, n_slices: int | None = None) -> DataFrame:
+    """Rows numbered 1, 2, ... within each ``key`` by ``order`` (nulls first), without gathering a key in one task.
+
+    The rows are range-partitioned by key and order and numbered within each
+    slice.  At most one key continues from earlier slices into a slice, so
+    the counts to add are no more than the slices and are broadcast.  Their
+    number follows the optimizer's size estimate, which is only right for
+    tables as read, not after joins; store such input first.
+    """
+    sliced = _range_slices(df, [key, *order], n_slices)
+    counts = sliced.groupBy("_slice", key).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.withColumn("_before", F.sum("_n").over(earlier)).filter(F.col("_before") > 0).select("_slice", key, "_before")
+    number = F.row_number().over(Window.partitionBy("_slice", key).orderBy(*order))
+    return sliced.withColumn("_number", number).join(F.broadcast(before), ["_slice", key], "left").withColumn(
+        number_col, F.col("_number") + F.coalesce("_before", F.lit(0))).drop("_slice", "_number", "_before")
+
+
 SLICE_BYTES = 128 * 1024 * 1024
 
 
