@@ -21,24 +21,25 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 MONTH, DAY = r"(?:0[1-9]|1[0-2])", r"(?:0[1-9]|[12]\d|3[01])"
 # What is looked for, the first that fits at a place.
 PATTERNS = {
-    "email": r"[A-Za-z0-9](?:[A-Za-z0-9._%+-]{0,62}[A-Za-z0-9])?@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "date": rf"\d{{4}}-{MONTH}-{DAY}",
+    # A domain has 127 parts of 63 characters at most; without a bound, longer ones would exhaust the matcher's stack.
+    "email": r"[A-Za-z0-9](?:[A-Za-z0-9._%+-]{0,62}[A-Za-z0-9])?@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,125}\.[A-Za-z]{2,63}",
+    "date": rf"\d{{4}}-{MONTH}-{DAY}|{DAY}\.{MONTH}\.\d{{4}}|{MONTH}/{DAY}/\d{{4}}",
     "address": rf"{OCTET}(?:\.{OCTET}){{3}}",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]?\d{4}|\(\d{3}\) ?\d{3}-\d{4}",
+    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]?\d{4}|(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}",
     "social": r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}",
-    "number": r"\d(?:[ -]?\d){12,18}",
+    "card": r"[2-6](?:[ -]?\d){12,18}",
 }
 # A value must not be part of a longer number, word or version.
 ANY = r"(?<![\p{L}\p{N}@+])(?<!\d[.-])(?:" + "|".join(PATTERNS.values()) + r")(?![\p{L}\p{N}@]|[.-]\d)"
 
 
-def _round_value(key: str, label: str, number: Column, turn: Column) -> Column:
+def _round_value(key: Column, label: str, number: Column, turn: Column) -> Column:
     """A keyed pseudo-random bigint of a Feistel half and the round."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(label), turn.cast("string"), number.cast("string")), 256)
+    digest = F.sha2(F.concat_ws("|", key, F.lit(label), turn.cast("string"), number.cast("string")), 256)
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
 
 
-def permute(left: Column, right: Column, left_size: Column, right_size: Column, key: str, label: str, rounds: int = 10) -> Column:
+def permute(left: Column, right: Column, left_size: Column, right_size: Column, key: Column, label: str, rounds: int = 10) -> Column:
     """A keyed permutation of the pairs with ``left`` below ``left_size`` and ``right`` below ``right_size``.
 
     Rounds alternate between the halves, each shifted by a keyed function of
@@ -60,7 +61,7 @@ def _big(value: int) -> Column:
     return F.lit(value).cast("bigint")
 
 
-def permute_digits(digits: Column, key: str, label: str) -> Column:
+def permute_digits(digits: Column, key: Column, label: str) -> Column:
     """A string of up to 36 digits, permuted among the strings of its length."""
     n = F.char_length(digits)
     head = F.floor(n / 2).cast("int")
@@ -86,32 +87,23 @@ def _refill(form: Column, digits: Column) -> Column:
         c.rlike(r"\d"), F.substring(digits, place(i), F.lit(1))).otherwise(c)), "")
 
 
-def _number(value: Column, key: str) -> Column:
-    """A long number; one with a valid Luhn check digit, such as a card's, gets another valid one."""
+def _card(value: Column, key: Column) -> Column:
+    """A payment card's number, another with a valid Luhn check digit; without such a digit it is no card's and stays."""
     digits = F.regexp_replace(value, r"\D", "")
     body = F.substring(digits, F.lit(1), F.char_length(digits) - 1)
-    valid = F.transform(F.array(permute_digits(body, key, "card")), lambda b: F.concat(
+    changed = F.transform(F.array(permute_digits(body, key, "card")), lambda b: F.concat(
         b, ((10 - _luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))[0]
-    # The other numbers are permuted until the image has no valid check digit either.
-    def other(d: Column) -> Column:
-        b, last = F.substring(d, F.lit(1), F.char_length(d) - 1), F.substring(d, -1, 1).cast("int")
-        check = lambda x: (10 - _luhn_sum(F.concat(x, F.lit("0"))) % 10) % 10
-        distance = (last - check(b) + 10) % 10 - 1
-        pair = permute(F.lit(0), distance, _big(1), _big(9), key, "check")
-        return F.transform(F.array(F.struct(permute_digits(b, key, "number").alias("b"), pair["r"].alias("d"))), lambda p: F.concat(
-            p["b"], ((check(p["b"]) + 1 + p["d"]) % 10).cast("string")))[0]
+    return F.when(_luhn_sum(digits) % 10 == 0, _refill(value, changed)).otherwise(value)
 
-    return _refill(value, F.when(_luhn_sum(digits) % 10 == 0, valid).otherwise(other(digits)))
 
-
-def _phone(value: Column, key: str) -> Column:
+def _phone(value: Column, key: Column) -> Column:
     """A telephone number with its last seven digits permuted; the country and area stay."""
     digits = F.regexp_replace(value, r"\D", "")
     return _refill(value, F.concat(F.substring(digits, F.lit(1), F.char_length(digits) - 7),
                                    permute_digits(F.substring(digits, -7, 7), key, "phone")))
 
 
-def _social(value: Column, key: str) -> Column:
+def _social(value: Column, key: Column) -> Column:
     """A social security number among the valid ones: areas 001-899 but 666, groups and serials above zero."""
     area = F.substring(value, 1, 3).cast("int")
     rest = (F.substring(value, 5, 2).cast("int") - 1) * 9999 + F.substring(value, 8, 4).cast("int") - 1
@@ -121,18 +113,20 @@ def _social(value: Column, key: str) -> Column:
         F.lpad((F.floor(p["r"] / 9999) + 1).cast("string"), 2, "0"), F.lpad((p["r"] % 9999 + 1).cast("string"), 4, "0")))[0]
 
 
-def _date(value: Column, key: str) -> Column:
-    """A date among those of its 400-year cycle, which has 189 x 773 days; no date, no change."""
-    day = value.try_cast("date")
+def _date(value: Column, key: Column) -> Column:
+    """A date among those of its 400-year cycle, which has 189 x 773 days, written in the same way; no date, no change."""
+    written = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
+    in_form = lambda convert: F.coalesce(*[F.when(value.contains(mark), convert(form)) for mark, form in written.items()])
+    day = in_form(lambda form: F.try_to_date(value, form))
     cycle = F.floor((F.year(day) - 1) / 400).cast("int")
     first = F.make_date(cycle * 400 + 1, F.lit(1), F.lit(1))
     at = F.datediff(day, first)
     pair = permute(F.floor(at / 773), at % 773, _big(189), _big(773), key, "date")
-    return F.coalesce(F.transform(F.array(pair), lambda p: F.date_format(
-        F.date_add(first, (p["l"] * 773 + p["r"]).cast("int")), "yyyy-MM-dd"))[0], value)
+    return F.coalesce(F.transform(F.array(pair), lambda p: in_form(lambda form: F.date_format(
+        F.date_add(first, (p["l"] * 773 + p["r"]).cast("int")), form)))[0], value)
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: Column) -> Column:
     """An IPv4 address among all of them."""
     part = lambda i: F.split(value, r"\.")[i].cast("int")
     pair = permute(part(0) * 256 + part(1), part(2) * 256 + part(3), _big(65536), _big(65536), key, "address")
@@ -140,16 +134,16 @@ def _address(value: Column, key: str) -> Column:
         x.cast("string") for half in (p["l"], p["r"]) for x in (F.floor(half / 256), half % 256)]))[0]
 
 
-def _email(value: Column, key: str) -> Column:
+def _email(value: Column, key: Column) -> Column:
     """An e-mail address with a keyed name in place of the local part; the domain stays."""
-    name = F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit("email"), F.lower(value)), 256), 1, 20)
+    name = F.substring(F.sha2(F.concat_ws("|", key, F.lit("email"), F.lower(value)), 256), 1, 20)
     return F.concat(F.lit("user-"), name, F.lit("@"), F.substring_index(value, "@", -1))
 
 
-REPLACEMENTS = {"email": _email, "date": _date, "address": _address, "phone": _phone, "social": _social, "number": _number}
+REPLACEMENTS = {"email": _email, "date": _date, "address": _address, "phone": _phone, "social": _social, "card": _card}
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one found value, by the first pattern it fits."""
     fits = {kind: value.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS.items()}
     kinds = list(PATTERNS)
@@ -161,14 +155,16 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     """``docs`` with the personal values in a text replaced by pseudonyms under ``key``.
 
     Everything between the values stays as it is.  Null and empty texts stay
-    too.  ``count_col`` adds how many values were found.
+    too.  ``count_col`` adds how many values were found.  The key is read from
+    a table of one row, so that no query plan or event log shows it.
     """
+    secret = docs.sparkSession.createDataFrame([(key,)], "key string").scalar()
     text = F.col(text_col)
     found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                        F.when(text.rlike(r"\d|@"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).alias("values"))
+                        F.when(text.rlike(r"\d|@"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).alias("values"), secret.alias("key"))
     between, some = F.split(F.col(f"row.`{text_col}`"), ANY), F.size("values") > 0
     replaced = F.array_join(F.zip_with(
-        between, F.transform("values", lambda v: pseudonym(v, key)), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+        between, F.transform("values", lambda v: pseudonym(v, F.col("key"))), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     columns = [F.when(some, replaced).otherwise(F.col(f"row.`{c}`")).alias(c) if c == text_col else F.col(f"row.`{c}`")
                for c in docs.columns if c != count_col]
     if count_col:

@@ -26,7 +26,8 @@ SECOND_PERSON = frozenset(
     "you your yours yourself du dich dir dein deine euch euer tu te toi ton ta tes vous votre vos tú ti usted ustedes vosotros".split())
 # Characters written in place of letters, and the letters they stand for.
 DISGUISES = str.maketrans("013457@$", "oieastas")
-DISGUISED = re.compile(r"(?:[^\W\d_]+[0-9@$*.\-]+)+[^\W\d_]+")
+# Words with such characters between letters.  A match starts where a run of letters does, to take linear time.
+DISGUISED = re.compile(r"(?<![^\W\d_])(?:[^\W\d_]++[0-9@$*.\-]++)+[^\W\d_]++")
 
 FEATURES = ("word_density", "stem_density", "hits", "second_person_near_hit", "disguised_hits", "disguised_words",
             "second_person", "capitals", "exclamations", "punctuation")
@@ -121,7 +122,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     left out.  The sample is drawn by a hash of the id, so only the labels it
     holds, whose number is bounded, are sent to where the texts are.  One of
     ``calibration_folds`` parts, chosen by a hash of the text, calibrates the
-    trees' probabilities and does not train them.  With one class only, every
+    trees' probabilities and trains neither them nor the lexicon.  With one class only, every
     text scores that class's rate.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
@@ -130,11 +131,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic").dropna(),
                     "toxicity-sample")
     counts = sample.agg(F.avg("toxic"), F.countDistinct("toxic")).first()
-    lexicon = learn_lexicon(sample)
+    fold = F.pmod(F.xxhash64("text", F.lit("fold")), F.lit(calibration_folds))
+    lexicon = learn_lexicon(sample.filter(fold > 0))
     if counts[1] < 2:
         return ToxicityModel(lexicon, None, (), float(counts[0] or 0.0))
     table = stored(sample.select("toxic", features(F.col("text"), lexicon).alias("f"),
-                                 F.pmod(F.xxhash64("text", F.lit("fold")), F.lit(calibration_folds)).alias("fold")),
+                                 fold.alias("fold")),
                    "toxicity-features").select(F.col("toxic").cast("double"), array_to_vector("f").alias("f"), "fold")
     training = table.filter("fold > 0").coalesce(4)
     if training.select("toxic").distinct().count() < 2:

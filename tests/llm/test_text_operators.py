@@ -272,10 +272,32 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark, odd):
     assert re.fullmatch(r"call \+1 \(974\) \d{3}-\d{4}\.", found[1]) and found[1] != texts[1]
     assert found[2].endswith(" not 1.2.3.4.5") and re.fullmatch(r"\d{3}-\d\d-\d{4}", found[3]) and found[4].endswith(", 2024-02-30")
     assert found[5].endswith("@mail.example.com") and found[6:] == texts[6:]
-    pairs = spark.range(35).select(pii.permute((F.col("id") / 7).cast("bigint"), F.col("id") % 7, F.lit(5), F.lit(7), "k", "t").alias("p"))
+    pairs = spark.range(35).select(pii.permute((F.col("id") / 7).cast("bigint"), F.col("id") % 7, F.lit(5), F.lit(7), F.lit("k"), "t").alias("p"))
     assert pairs.distinct().count() == 35
 
 
+def test_only_valid_numbers_and_dates_get_pseudonyms(spark):
+    # The numbers and addresses are made up for the test.
+    stay = ["ISBN 9783161484100", "at 1700000000000 ms", "4111 1111 1111 1112", "30.02.1980", "v1.12.1980.4"]
+    change = {"31.12.1980": r"\d\d\.\d\d\.\d{4}", "12/31/1980": r"\d\d/\d\d/\d{4}", "555-123-4567": r"555-\d{3}-\d{4}"}
+    docs = spark.createDataFrame(list(enumerate([*stay, *change])), "doc_id bigint, text string")
+    hidden = pii.pseudonymize(docs, "a secret key")
+    found = [r["text"] for r in hidden.orderBy("doc_id").collect()]
+    assert found[:len(stay)] == stay
+    assert all(re.fullmatch(form, new) and new != old for new, (old, form) in zip(found[len(stay):], change.items()))
+    assert "a secret key" not in hidden._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("text", ["a" * 1_000_000, " " * 1_000_000, "x@" + "a." * 500_000, "x@" + "ab." * 300_000, "a-" * 500_000],
+                         ids=["letters", "spaces", "domain", "long domain", "hyphens"])
+def test_patterns_take_linear_time(spark, text):
+    """Texts made up to slow a backtracking matcher down or to exhaust its stack."""
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    assert len(pii.pseudonymize(docs, "key").first()["text"]) > 900_000
+    words = toxicity.Lexicon(frozenset(["bad"]), frozenset())
+    assert len(docs.select(toxicity.features(docs["text"], words)).first()[0]) == len(toxicity.FEATURES)
+
+
 def test_licenses(spark):
     text = "A b. Under the MIT-License; apache license version 2 CC BY-NC 4.0 by nc\nAll rights reserved"
     docs = spark.createDataFrame([(1, text), (2, None), (3, "mit license")], "doc_id bigint, text string")
