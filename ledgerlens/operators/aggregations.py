@@ -199,7 +199,10 @@ def approx_distinct_profile(df: DataFrame, rsd: float = 0.0125) -> DataFrame:
         _count_if(F.col("is_null")).alias("n_nulls"),
         F.approx_count_distinct(F.when(~F.col("is_null"), F.col("h")), rsd).cast("double").alias("n_distinct_est"),
     )
-    return out.orderBy("i").select("column_name", "n_rows", "n_nulls", "n_distinct_est")
+    # A table without rows still has its columns.
+    names = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "i int, column_name string")
+    return F.broadcast(names).join(out.drop("column_name"), "i", "left").fillna(0).orderBy("i").select(
+        "column_name", "n_rows", "n_nulls", "n_distinct_est")
 
 
 def approx_quantiles(df: DataFrame, value, by: str, probs: Sequence[float] = (0.5, 0.9, 0.99),

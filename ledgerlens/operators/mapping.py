@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,52 +21,56 @@ def normalized_name(name: str) -> str:
     return re.sub(r"[^0-9a-z]", "", name.lower())
 
 
-def map_columns(df: DataFrame, model: T.StructType, aliases: Mapping[str, str] | None = None) -> DataFrame:
-    """Select the model's fields from ``df`` by header name, typed as the model says.
+def match_columns(names: Sequence[str], model: T.StructType, aliases: Mapping[str, str] | None = None) -> dict[str, int]:
+    """The position in ``names`` of each of the model's fields.
 
-    A model field matches the input column whose name is equal ignoring case
-    and punctuation, or the column named in ``aliases[field]``.  Missing or
-    ambiguous fields raise :class:`ColumnMappingError` listing all of them
-    before any data is read.  Text is parsed with the ``try_*`` rules (strict
-    year-month-day dates, unparseable values null); other types are
-    try-cast.  Input columns that map to no field are kept after the model's
-    fields.  The result is one projection, so it fuses with the scan.
+    A field matches the one name that is equal ignoring case and punctuation,
+    or exactly the one in ``aliases[field]``.  Missing or ambiguous fields
+    raise :class:`ColumnMappingError` listing all of them.
     """
     aliases = dict(aliases or {})
-    index: dict[str, list[str]] = {}
-    for c in df.columns:
-        index.setdefault(normalized_name(c), []).append(c)
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    chosen, missing, ambiguous = [], [], []
+    index: dict[str, list[int]] = {}
+    for i, name in enumerate(names):
+        index.setdefault(normalized_name(name), []).append(i)
+    chosen, missing, ambiguous = {}, [], []
     for f in model.fields:
         if f.name in aliases:
-            if aliases[f.name] not in types:
-                missing.append(f"{f.name} (alias {aliases[f.name]!r})")
-                continue
-            src = aliases[f.name]
+            found = [i for i, name in enumerate(names) if name == aliases[f.name]]
+            label = f"{f.name} (alias {aliases[f.name]!r})"
         else:
-            found = index.get(normalized_name(f.name), [])
-            if not found:
-                missing.append(f.name)
-                continue
-            if len(found) > 1:
-                ambiguous.append(f"{f.name} ({', '.join(found)})")
-                continue
-            src = found[0]
-        chosen.append((f, src))
+            found, label = index.get(normalized_name(f.name), []), f.name
+        if not found:
+            missing.append(label)
+        elif len(found) > 1:
+            ambiguous.append(f"{f.name} ({', '.join(names[i] for i in found)})")
+        else:
+            chosen[f.name] = found[0]
     if missing or ambiguous:
         raise ColumnMappingError(
             "; ".join(filter(None, [missing and f"missing: {', '.join(missing)}",
                                     ambiguous and f"ambiguous: {', '.join(ambiguous)}"])))
-    used = {src for _, src in chosen}
+    return chosen
+
+
+def map_columns(df: DataFrame, model: T.StructType, aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """Select the model's fields from ``df`` by header name (see :func:`match_columns`), typed as the model says.
+
+    Text is parsed with the ``try_*`` rules (strict
+    year-month-day dates, unparseable values null); other types are
+    try-cast.  Input columns that map to no field are kept after the model's
+    fields.  The result is one projection, so it fuses with the scan.
+    """
+    chosen = match_columns(df.columns, model, aliases)
     cols = []
-    for f, src in chosen:
-        c = F.col(f"`{src}`")
-        if types[src] == f.dataType:
+    for f in model.fields:
+        src = df.schema.fields[chosen[f.name]]
+        c = F.col(f"`{src.name}`")
+        if src.dataType == f.dataType:
             cols.append(c.alias(f.name))
-        elif isinstance(types[src], T.StringType):
+        elif isinstance(src.dataType, T.StringType):
             cols.append(parse_text(c, f.dataType).alias(f.name))
         else:
             cols.append(c.try_cast(f.dataType).alias(f.name))
-    extras = [F.col(f"`{c}`") for c in df.columns if c not in used]
+    used = set(chosen.values())
+    extras = [F.col(f"`{c}`") for i, c in enumerate(df.columns) if i not in used]
     return df.select(*cols, *extras)

@@ -22,6 +22,7 @@ from ledgerlens.operators import joins
 from ledgerlens.operators.mapping import map_columns
 from ledgerlens.operators.scoring import Rule, score, score_ledger
 from ledgerlens.schemas import SUBLEDGER_ENTRIES
+from ledgerlens.sources.ingest import loaded_sources
 from ledgerlens.sources.tables import path_exists
 
 CHECKS = ("missing_effective_date", "missing_amount", "missing_company_code", "unverified_account",
@@ -165,8 +166,7 @@ def append_sources(spark: SparkSession, ledger_path: str, batch: DataFrame) -> D
     nothing.  Each append writes its own load folder.  Returns the ledger.
     """
     if path_exists(spark, ledger_path):
-        loaded = spark.read.parquet(ledger_path).select("source_id").distinct()
-        batch = batch.join(loaded, "source_id", "left_anti")
+        batch = batch.join(joins.broadcast_if_small(loaded_sources(spark, ledger_path)), "source_id", "left_anti")
     batch.write.mode("overwrite").parquet(f"{ledger_path.rstrip('/')}/load_id={uuid.uuid4().hex}")
     return spark.read.parquet(ledger_path).drop("load_id")
 

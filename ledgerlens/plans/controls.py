@@ -1,4 +1,4 @@
-"""Tests of internal controls: approvals, approval limits and reversed entries."""
+"""Tests of internal controls and analytical review: approvals, limits, reversed entries, unusual months."""
 
 from __future__ import annotations
 
@@ -71,3 +71,51 @@ def reversed_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.filter(F.col("by").isNotNull()).select(
         "txid", F.col("by.txid").alias("reversed_by"), "posted_ts", F.col("by.posted_ts").alias("reversed_ts"),
         (F.trunc(utc_date("by.posted_ts"), "month") > F.trunc(utc_date("posted_ts"), "month")).alias("next_month"))
+
+
+def account_month_outliers(spark: SparkSession, tables_dir: str, deviations: int = 3) -> DataFrame:
+    """Months whose net movement is far from that of the account's twelve months before.
+
+    Lines are summed per account, currency and month first, so what follows
+    works on a calendar of at most one row per account and month; months
+    without lines count as zero.  A month is reported if its total is more
+    than ``deviations`` sample standard deviations from the mean, or differs
+    at all from twelve equal ones.
+    """
+    lines = read_table(spark, tables_dir, "journal_lines").filter("effective_date is not null and amount is not null")
+    group = ["account", "currency"]
+    totals = lines.groupBy("account", F.upper(F.trim("currency")).alias("currency"), F.trunc("effective_date", "month").alias("month")).agg(
+        F.sum("amount").cast("decimal(28,2)").alias("total"))
+    calendar = totals.groupBy(*group).agg(F.min("month").alias("first"), F.max("month").alias("last")).select(
+        *group, F.posexplode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("at", "month"))
+    filled = calendar.join(totals, [*group, "month"], "left").withColumn("total", F.coalesce("total", F.lit(0).cast("decimal(28,2)")))
+    before = Window.partitionBy(*group).orderBy("month").rowsBetween(-12, -1)
+    value = F.col("total").cast("double")
+    judged = filled.withColumns({"sum": F.sum("total").over(before), "equal": F.min("total").over(before) == F.max("total").over(before),
+                                 "deviation": F.stddev_samp(value).over(before)}).filter("at >= 12")
+    # Exact in decimals, so that a month equal to twelve equal ones is never reported.
+    gap = F.abs(12 * F.col("total") - F.col("sum"))
+    deviation = F.when(F.col("equal"), 0.0).otherwise(F.col("deviation"))
+    return judged.filter(gap.cast("double") > 12 * deviations * deviation).select(
+        *group, F.date_format("month", "yyyy-MM").alias("month"), "total", (F.col("sum").cast("double") / 12).alias("expected"),
+        deviation.alias("deviation"))
+
+
+ACCOUNT_MONTH_OUTLIERS_SQL = """
+WITH m AS (
+  SELECT account, upper(trim(currency)) AS currency, date_trunc('month', effective_date) AS month, sum(amount) AS total
+  FROM journal_lines WHERE effective_date IS NOT NULL AND amount IS NOT NULL GROUP BY 1, 2, 3),
+c AS (
+  SELECT account, currency, unnest(generate_series(min(month)::TIMESTAMP, max(month)::TIMESTAMP, INTERVAL 1 MONTH)) AS month
+  FROM m GROUP BY 1, 2),
+f AS (
+  SELECT c.*, CAST(coalesce(m.total, 0) AS DECIMAL(28,2)) AS total FROM c
+  LEFT JOIN m ON m.account = c.account AND m.currency = c.currency AND m.month = c.month),
+j AS (
+  SELECT *, count(*) OVER w AS n, sum(total) OVER w AS s, min(total) OVER w = max(total) OVER w AS equal,
+         stddev_samp(CAST(total AS DOUBLE)) OVER w AS sd
+  FROM f WINDOW w AS (PARTITION BY account, currency ORDER BY month ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING))
+SELECT account, currency, strftime(month, '%Y-%m') AS month, total, CAST(s AS DOUBLE) / 12 AS expected,
+       CASE WHEN equal THEN 0 ELSE sd END AS deviation
+FROM j WHERE n = 12 AND CASE WHEN equal THEN 12 * total <> s ELSE abs(total - CAST(s AS DOUBLE) / 12) > 3 * sd END
+"""

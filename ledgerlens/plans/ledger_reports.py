@@ -573,6 +573,8 @@ SELECT l.rowid, l.source_id, s.period_id, s.file_name, l.txid, l.line_no, l.comp
 FROM journal_lines l JOIN source_files s ON s.source_id = l.source_id
 """
 
+LOAD_MAPPED_LEDGER_FILES_SQL = "SELECT l.*, s.file_name FROM journal_lines l JOIN source_files s ON s.source_id = l.source_id"
+
 APPEND_SOURCE_BATCH_SQL = "SELECT source_id, rowid, txid, line_no, amount FROM journal_lines"
 
 READ_LEDGER_CSV_AS_TEXT_SQL = """

@@ -100,28 +100,21 @@ def parse_result_links(spark: SparkSession, tables_dir: str) -> DataFrame:
                        linked_result_id("result_url").alias("linked_result_id"))
 
 
-def build_result_links(spark: SparkSession, tables_dir: str, host: str = DEFAULT_HOST,
-                       organization: str | None = None) -> DataFrame:
+def build_result_links(spark: SparkSession, tables_dir: str, host: str = DEFAULT_HOST) -> DataFrame:
     """Risk-overview link of every completed run.
 
-    Without ``organization`` the organization id is taken from the runs' own
-    stored links (the most common one); where no run has a stored link, the
-    links are null.
+    The organization is that of the run's engagement: the one in the run's own
+    stored link, else the smallest in the links of other runs of the same
+    engagement.  Without either the link is null.
     """
     runs = LedgerTables(spark, tables_dir).analysis_runs
-    if organization is None:
-        organization = _stored_organization(runs)
-    completed = runs.filter(F.col("status") == "COMPLETED")
-    link = F.lit(None).cast("string") if organization is None else result_link(
-        F.lit(host), F.lit(organization), F.col("engagement_id"), F.col("analysis_result_id"))
-    return completed.select("analysis_result_id", link.alias("link"))
-
-
-def _stored_organization(runs: DataFrame) -> str | None:
-    org = F.regexp_extract(F.try_parse_url(F.col("result_url"), F.lit("PATH")), r"/organization/([^/]+)/", 1)
-    found = runs.select(org.alias("org")).filter(F.col("org") != "").groupBy("org").count().orderBy(
-        F.col("count").desc(), F.col("org")).limit(1).collect()
-    return found[0]["org"] if found else None
+    own = F.nullif(F.regexp_extract(F.try_parse_url("result_url", F.lit("PATH")), r"/organization/([^/]+)", 1), F.lit(""))
+    named = runs.withColumn("own", own)
+    by_engagement = named.groupBy("engagement_id").agg(F.min("own").alias("shared"))
+    organization = F.coalesce("own", "shared")
+    link = F.when(organization.isNotNull(), result_link(F.lit(host), organization, F.col("engagement_id"), F.col("analysis_result_id")))
+    return named.filter("status = 'COMPLETED'").join(joins.broadcast_if_small(by_engagement), "engagement_id", "left").select(
+        "analysis_result_id", link.alias("link"))
 
 
 def unmapped_routing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,13 +222,12 @@ FROM s
 """
 
 BUILD_RESULT_LINKS_SQL = """
-WITH org AS (
-  SELECT regexp_extract(result_url, '/organization/([^/]+)/', 1) AS o, count(*) AS n FROM analysis_runs
-  WHERE regexp_extract(result_url, '/organization/([^/]+)/', 1) <> '' GROUP BY 1 ORDER BY n DESC, o LIMIT 1)
+WITH o AS (SELECT *, nullif(regexp_extract(result_url, '^[^?#]*/organization/([^/?#]+)', 1), '') AS own FROM analysis_runs)
 SELECT analysis_result_id,
-       'https://review.ledgerco.example/app/organization/' || (SELECT o FROM org) || '/engagement/' || engagement_id
-       || '/analysis/' || analysis_result_id || '/analyze/risk-overview' AS link
-FROM analysis_runs WHERE status = 'COMPLETED'
+       'https://review.ledgerco.example/app/organization/'
+       || coalesce(own, (SELECT min(p.own) FROM o p WHERE p.engagement_id = o.engagement_id))
+       || '/engagement/' || engagement_id || '/analysis/' || analysis_result_id || '/analyze/risk-overview' AS link
+FROM o WHERE status = 'COMPLETED'
 """
 
 UNMAPPED_ROUTING_VALUES_SQL = f"""

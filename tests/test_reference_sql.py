@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import feed, ledger_reports as lr, publish, results, subledger, tasks
+from ledgerlens.plans import controls, feed, ledger_reports as lr, publish, results, reviews, subledger, tasks
 from tests.conftest import assert_same_rows, duck, tables_dir
 
 CASES = [
@@ -72,6 +72,9 @@ CASES = [
     (publish.coerce_date_columns, publish.COERCE_DATE_COLUMNS_SQL),
     (feed.feed_quarantine, feed.FEED_QUARANTINE_SQL),
     (feed.upsert_ledger_lines, feed.UPSERT_LEDGER_LINES_SQL),
+    (controls.account_month_outliers, controls.ACCOUNT_MONTH_OUTLIERS_SQL),
+    (reviews.carry_forward_reviews, reviews.CARRY_FORWARD_REVIEWS_SQL),
+    (reviews.rule_effectiveness, reviews.RULE_EFFECTIVENESS_SQL),
 ]
 
 
