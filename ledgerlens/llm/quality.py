@@ -66,33 +66,47 @@ def rule_failure() -> Column:
     return base_failure() | symbols | lengths | (F.col("n_dup_lines") * 30 > F.col("n_words"))
 
 
-def host_verdicts(measured: DataFrame, host_col: str = "source", max_rate: float = 0.5) -> DataFrame:
+def host_verdicts(measured: DataFrame, host_col: str = "source", deviations: float = 3.0) -> DataFrame:
     """Per host: documents, failures, the shrunk failure ``rate`` and whether the host is ``rejected``.
 
-    The prior's mean and weight come from the hosts' own rates by the method
-    of moments.  Hosts with equal rates give a prior as heavy as the mean
-    host.  Documents without a host count as one host.
+    Each host is judged by the other hosts.  The mean and spread of their
+    rates, weighted by documents and without what chance adds to the spread,
+    give a beta prior, as heavy as a mean host at most.  A host is rejected if
+    its rate, shrunk towards that prior, lies more than ``deviations`` of the
+    prior's standard deviations above its mean.  A single host is never
+    rejected.  Documents without a host count as one host.
     """
     hosts = stored(measured.groupBy(F.col(host_col).alias("host")).agg(
         F.count(F.lit(1)).alias("n_docs"), F.count_if("failed").alias("n_failed")), "hosts")
-    rate = F.col("n_failed") / F.col("n_docs")
-    mean, spread, weight = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg("n_docs")).first()
-    strength = mean * (1 - mean) / spread - 1 if spread else weight or 1.0
-    strength = max(1.0, strength)
-    shrunk = (F.col("n_failed") + (mean or 0.0) * strength) / (F.col("n_docs") + strength)
-    return hosts.withColumn("rate", shrunk).withColumn("rejected", F.col("rate") > max_rate)
+    square = F.col("n_failed") * F.col("n_failed") / F.col("n_docs")
+    sums = hosts.agg(F.count(F.lit(1)), F.sum("n_docs"), F.sum("n_failed"), F.sum(square)).first()
+    n_hosts, n_docs, n_failed, squares = (x or 0 for x in sums)
+    # The same sums over all other hosts; with half a failure more, the rate is never 0.
+    others = F.greatest(F.lit(n_docs) - F.col("n_docs"), F.lit(1))
+    mean = (F.lit(n_failed) - F.col("n_failed") + 0.5) / (others + 1)
+    chance = mean * (1 - mean)
+    spread = (F.lit(float(squares)) - square) / others - mean * mean - max(0, n_hosts - 2) * chance / others
+    spread = F.greatest(spread, chance * max(1, n_hosts - 1) / (others + max(1, n_hosts - 1)))
+    weight = F.greatest(chance / spread - 1, F.lit(1.0))
+    rate = (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight)
+    return hosts.withColumn("rate", rate).withColumn("rejected", F.lit(n_hosts > 1) & (rate > mean + deviations * F.sqrt(spread)))
 
 
 def judge_documents(docs: DataFrame, host_col: str = "source", text_col: str = "text") -> DataFrame:
-    """``docs`` without the text, with the rule counts, ``base_failed``, ``failed``, ``host_rejected`` and ``kept``."""
-    measured = stored(text_measures(docs, text_col).withColumn("base_failed", base_failure()).withColumn("failed", rule_failure()),
+    """Each row of ``docs`` as the struct ``row`` without its text, with the rule counts and verdicts.
+
+    The verdicts are ``base_failed``, ``failed``, ``host_rejected`` and ``kept``.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col] or [F.lit(None).alias("none")])
+    inner = docs.select(row.alias("row"), F.col(host_col).alias("judged_host"), F.col(text_col).alias("text"))
+    measured = stored(text_measures(inner).withColumn("base_failed", base_failure()).withColumn("failed", rule_failure()),
                       "quality-measures")
-    hosts = host_verdicts(measured, host_col).select("host", F.col("rejected").alias("host_rejected"))
-    return measured.join(broadcast_if_small(hosts), F.col(host_col).eqNullSafe(F.col("host")), "left").drop("host").withColumn(
-        "kept", ~F.col("base_failed") & ~(F.col("host_rejected") & F.col("failed")))
+    hosts = host_verdicts(measured, "judged_host").select("host", F.col("rejected").alias("host_rejected"))
+    return measured.join(broadcast_if_small(hosts), F.col("judged_host").eqNullSafe(F.col("host")), "left").drop(
+        "host", "judged_host").withColumn("kept", ~F.col("base_failed") & ~(F.col("host_rejected") & F.col("failed")))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's rule counts and whether it is kept."""
     return judge_documents(read_documents(spark, tables).select("doc_id", "source", "text")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rejected")
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rejected")

@@ -175,22 +175,37 @@ def test_pieces_between_gaps_divide_no_word():
 
 def test_quality_counts(spark, odd, empty):
     more = spark.createDataFrame([(50, "a b c a b c a b\na b\n\na b #|", "s1", None, "")], SCHEMA)
-    measured = quality.judge_documents(odd.drop("n_words").union(more.drop("n_words"))).collect()
+    measured = quality.judge_documents(odd.union(more)).select("row.doc_id", F.col("row.n_words").alias("clash"), "*").collect()
     texts = {r["doc_id"]: r["text"] or "" for r in odd.union(more).collect()}
     assert len(measured) == odd.count() + 1
+    assert {r["clash"] for r in measured} == {"kept", ""}
     for r in measured:
         words = re.findall(r"[^\x20\x09-\x0D]+", texts[r["doc_id"]])
         windows = Counter(zip(words, words[1:], words[2:]))
         covered = {j for i, w in enumerate(zip(words, words[1:], words[2:])) if windows[w] > 1 for j in (i, i + 1, i + 2)}
         lines = [x for x in texts[r["doc_id"]].split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
         assert (r["n_words"], r["n_repeat_words"], r["n_dup_lines"]) == (len(words), len(covered), len(lines) - len(set(lines)))
-    assert quality.judge_documents(empty.drop("n_words")).count() == 0
+        letters = "".join(words)
+        assert (r["word_chars"], r["n_symbols"]) == (len(letters), sum(c in "#*$%&|<>" for c in letters))
+        assert r["base_failed"] == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
+    assert quality.judge_documents(empty).count() == 0
 
 
 def test_a_small_host_is_not_condemned_by_chance(spark):
     rows = [("good", False)] * 95 + [("good", True)] * 5 + [("bad", True)] * 90 + [("bad", False)] * 10 + [("tiny", True)]
     found = {r["host"]: r["rejected"] for r in quality.host_verdicts(spark.createDataFrame(rows, "source string, failed boolean")).collect()}
-    assert found["bad"] and not found["good"]
+    assert found["bad"] and not found["good"] and not found["tiny"]
+
+
+def test_documents_of_a_much_worse_host_must_pass_every_rule(spark):
+    good, lines = made_up(1, 80), "\n".join(["the same line again", *[made_up(i, 20) for i in range(4)]] + ["the same line again"] * 4)
+    texts = {"a": [good] * 38 + [lines] * 2, "b": [good] * 39 + [lines], "c": [good] * 38 + [lines] * 2, "worse": [good] * 10 + [lines] * 30,
+             "small": [lines], None: [good] * 5}
+    rows = [(i, text, host, None, "") for i, (host, text) in enumerate((h, t) for h, ts in texts.items() for t in ts)]
+    found = quality.judge_documents(spark.createDataFrame(rows, SCHEMA))
+    assert found.filter("base_failed").isEmpty()
+    dropped = found.filter("not kept").groupBy("row.source").count().collect()
+    assert [tuple(r) for r in dropped] == [("worse", 30)]
 
 
 def test_lines_on_many_sites_stay_in_the_first_document(spark, empty):
