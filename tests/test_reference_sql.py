@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import controls, feed, ledger_reports as lr, publish, results, reviews, subledger, tasks
+from ledgerlens.plans import controls, feed, journal_tests, ledger_reports as lr, publish, results, reviews, subledger, tasks
 from tests.conftest import assert_same_rows, duck, tables_dir
 
 CASES = [
@@ -75,6 +75,7 @@ CASES = [
     (controls.account_month_outliers, controls.ACCOUNT_MONTH_OUTLIERS_SQL),
     (reviews.carry_forward_reviews, reviews.CARRY_FORWARD_REVIEWS_SQL),
     (reviews.rule_effectiveness, reviews.RULE_EFFECTIVENESS_SQL),
+    (journal_tests.reconcile_results_with_ledger, journal_tests.RECONCILE_RESULTS_WITH_LEDGER_SQL),
 ]
 
 
