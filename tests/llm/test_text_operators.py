@@ -323,6 +323,45 @@ def test_licenses(spark):
     assert found[1]["places"] == found[2]["places"] == [] and found[1]["n_words"] == 0
 
 
+NOTICES = {
+    "gpl-3": "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as "
+             "published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.",
+    "mpl-2": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not",
+    "bsd-3": "// SPDX-License-Identifier: BSD-3-Clause",
+    "gpl-2": "SPDX-License-Identifier: GPL-2.0-only",
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+           "(the \"Software\"), to deal in the Software without restriction, including without limitation",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "": "The license of this program is free, and permission to use software is granted by the general public.",
+}
+
+
+def test_standard_headers_and_identifiers(spark):
+    docs = spark.createDataFrame([(i, f"{made_up(i, 30)}\n{notice}\n{made_up(i + 50, 30)}") for i, notice in enumerate(NOTICES.values())],
+                                 "doc_id bigint, text string")
+    found = docs.orderBy("doc_id").select(licenses.scan_licenses(F.col("text"), licenses.build_index({})).alias("f")).collect()
+    assert [",".join({p["label"] for p in r["f"]["places"]}) for r in found] == list(NOTICES)
+
+
+def test_license_statements_equal_brute_force(spark, tmp_path, odd):
+    draw = random.Random(12)
+    parts = ["under the MIT license", "Apache License, Version 2", "CC-BY-NC", "under", "the", "mit", "cc", "by", "nc", "license", "version 2", "é"]
+    texts = [" ".join(draw.choices(parts, k=draw.choice([3, 30, 3000]))) for _ in range(60)] + ["cc by nc " * 100_000]
+    docs = odd.select("doc_id", "text").union(spark.createDataFrame([(100 + i, t) for i, t in enumerate(texts)], "doc_id bigint, text string"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = licenses.document_licenses(spark, str(tmp_path)).collect()
+    by_id = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert len(found) == docs.count()
+    for r in found:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), by_id[r["doc_id"]] or ""))
+        places = [(i, label) for phrase, label in (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
+                  for i in range(len(words)) if words[i:i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in places]
+        assert tuple(r)[1:6] == (len(words), len(places), min(starts, default=None), max(starts, default=None),
+                                 ",".join(sorted({label for _, label in places})))
+    assert licenses.document_licenses(spark, str(tmp_path)).columns[-2:] == ["labels", "score"]
+
+
 def test_held_out_languages(spark, odd, empty):
     found = language.document_languages(spark, tables_dir()).filter("held_out").join(
         spark.read.parquet(f"{tables_dir()}/documents.parquet").select("doc_id", "lang"), "doc_id")
