@@ -39,12 +39,13 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", label_col: str = "lang",
-                  sample_docs: int = 1000, passage_chars: int = 600, dictionary_bytes: int = 112 * 1024) -> LanguageModel:
+                  sample_docs: int = 250, passage_chars: int = 600) -> LanguageModel:
     """Dictionaries from about ``sample_docs`` labelled texts per language.
 
     The sample is chosen by a hash of the text, so it does not depend on row
     order or partitioning; each chosen text gives one passage of at most
-    ``passage_chars`` characters at a hashed offset.  Rows without a text or
+    ``passage_chars`` characters at a hashed offset.  All passages go into the
+    language's dictionary, which so holds about 150,000 characters at most.  Rows without a text or
     label are left out.  The driver receives only this bounded sample.
     """
     rows = labelled.select(F.lower(F.col(text_col)).alias("text"), F.col(label_col).alias("label")).dropna()
@@ -64,7 +65,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", label_col: str =
     content: dict[str, list[bytes]] = {label: [] for label in counts}
     for row in sorted(passages, key=lambda r: (r["order"], r["passage"])):
         content[row["label"]].append(row["passage"].encode())
-    return LanguageModel({k: b"\n".join(v)[:dictionary_bytes] for k, v in content.items() if len(b"\n".join(v)) >= 8})
+    return LanguageModel({k: b"\n".join(v) for k, v in content.items() if len(b"\n".join(v)) >= 8})
 
 
 def predict_language(text: Column, model: LanguageModel, min_margin: float = 0.01, scale_bytes: float = 4.0) -> Column:
