@@ -100,19 +100,20 @@ def parse_result_links(spark: SparkSession, tables_dir: str) -> DataFrame:
                        linked_result_id("result_url").alias("linked_result_id"))
 
 
-def build_result_links(spark: SparkSession, tables_dir: str, host: str = DEFAULT_HOST) -> DataFrame:
+def build_result_links(spark: SparkSession, tables_dir: str, host: str = DEFAULT_HOST,
+                       organization: str | None = None) -> DataFrame:
     """Risk-overview link of every completed run.
 
-    The organization is that of the run's engagement: the one in the run's own
-    stored link, else the smallest in the links of other runs of the same
-    engagement.  Without either the link is null.
+    Without ``organization`` it is that of the run's engagement: the one in
+    the run's own stored link, else the smallest in the links of other runs of
+    the same engagement.  Without either the link is null.
     """
     runs = LedgerTables(spark, tables_dir).analysis_runs
     own = F.nullif(F.regexp_extract(F.try_parse_url("result_url", F.lit("PATH")), r"/organization/([^/]+)", 1), F.lit(""))
     named = runs.withColumn("own", own)
     by_engagement = named.groupBy("engagement_id").agg(F.min("own").alias("shared"))
-    organization = F.coalesce("own", "shared")
-    link = F.when(organization.isNotNull(), result_link(F.lit(host), organization, F.col("engagement_id"), F.col("analysis_result_id")))
+    owner = F.coalesce(F.lit(organization), "own", "shared")
+    link = F.when(owner.isNotNull(), result_link(F.lit(host), owner, F.col("engagement_id"), F.col("analysis_result_id")))
     return named.filter("status = 'COMPLETED'").join(joins.broadcast_if_small(by_engagement), "engagement_id", "left").select(
         "analysis_result_id", link.alias("link"))
 

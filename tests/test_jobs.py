@@ -162,6 +162,17 @@ def test_publish_and_export_failure_paths(spark):
         publish.export_table({"gl_journal_lines": df}, "gl_journal_lines", {}, ["rowid", "nope"])
 
 
+def test_result_links_name_the_organization_of_the_engagement(spark, tmp_path):
+    stored = "https://h.example/app/organization/{}/engagement/e/analysis/r"
+    rows = [("own", "e1", "COMPLETED", stored.format("b")), ("shared", "e1", "COMPLETED", None), ("failed", "e1", "FAILED", stored.format("a")),
+            ("other", "e2", "COMPLETED", "not a link")]
+    spark.createDataFrame(rows, "analysis_result_id string, engagement_id string, status string, result_url string").write.parquet(
+        str(tmp_path / "analysis_runs.parquet"))
+    links = {r[0]: r[1] for r in results.build_result_links(spark, str(tmp_path), "host").collect()}
+    assert links == {"own": "https://host/app/organization/b/engagement/e1/analysis/own/analyze/risk-overview",
+                     "shared": "https://host/app/organization/a/engagement/e1/analysis/shared/analyze/risk-overview", "other": None}
+
+
 def test_result_links_are_null_without_a_stored_organization(spark, tmp_path):
     runs = LedgerTables(spark, tables_dir()).analysis_runs
     runs.withColumn("result_url", F.lit(None).cast("string")).write.parquet(str(tmp_path / "analysis_runs.parquet"))
