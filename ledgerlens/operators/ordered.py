@@ -102,10 +102,12 @@ def number_rows(df: DataFrame, key: str, order: Sequence[str], number_col: str,
     sliced = _range_slices(df, [key, *order], n_slices)
     counts = sliced.groupBy("_slice", key).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.withColumn("_before", F.sum("_n").over(earlier)).filter(F.col("_before") > 0).select("_slice", key, "_before")
+    before = counts.withColumn("_before", F.sum("_n").over(earlier)).filter(F.col("_before") > 0).select(
+        F.col("_slice").alias("_in"), F.col(key).alias("_of"), "_before")
     number = F.row_number().over(Window.partitionBy("_slice", key).orderBy(*order))
-    return sliced.withColumn("_number", number).join(F.broadcast(before), ["_slice", key], "left").withColumn(
-        number_col, F.col("_number") + F.coalesce("_before", F.lit(0))).drop("_slice", "_number", "_before")
+    return sliced.withColumn("_number", number).join(
+        F.broadcast(before), (F.col("_slice") == F.col("_in")) & F.col(key).eqNullSafe(F.col("_of")), "left").withColumn(
+        number_col, F.col("_number") + F.coalesce("_before", F.lit(0))).drop("_slice", "_number", "_before", "_in", "_of")
 
 
 SLICE_BYTES = 128 * 1024 * 1024

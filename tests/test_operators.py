@@ -258,9 +258,9 @@ def test_keyword_filter_uses_searchable_flags(spark):
 
 @pytest.mark.parametrize("n_slices", [1, 7])
 def test_rows_are_numbered_within_a_key_that_spans_slices(spark, n_slices):
-    rows = [("large", i * 7 % 500) for i in range(500)] + [("small", 3), ("small", None), (None, 1)]
+    rows = [(key, i * 7 % 500) for key in ("large", None) for i in range(500)] + [("small", 3), ("small", None)]
     table = spark.createDataFrame(rows, "k string, v int").repartition(5)
     found = ordered.number_rows(table, "k", ["v"], "n", n_slices).collect()
     assert len(found) == len(rows)
-    assert all(r["n"] == r["v"] + 1 for r in found if r["k"] == "large")
+    assert all(r["n"] == r["v"] + 1 for r in found if r["k"] != "small")
     assert {(r["v"], r["n"]) for r in found if r["k"] == "small"} == {(None, 1), (3, 2)}
