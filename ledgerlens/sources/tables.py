@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,6 +39,27 @@ def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", path: str |
     writer.saveAsTable(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds catalog table ``name``."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'")
+    return details.first()["data_type"]
+
+
+def switch_table(df: DataFrame, name: str) -> None:
+    """Replace the rows of the unpartitioned catalog table ``name`` with ``df``, which may read that table.
+
+    ``df`` has the table's columns.  It is written to a new folder beside the
+    present one, and then the table's location changes in one step: readers
+    see all old rows or all new ones, also if the job fails.  The old folder
+    stays for readers that still use it.
+    """
+    spark = df.sparkSession
+    path = f"{table_location(spark, name).rstrip('/').rsplit('/', 1)[0]}/{name.split('.')[-1].strip('`')}-{uuid.uuid4().hex}"
+    df.write.format(spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Provider'").first()["data_type"]).save(path)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+
+
 def overwrite_path(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the table stored at ``path`` with ``df``."""
     df.write.format(fmt).mode("overwrite").save(path)
