@@ -1,8 +1,8 @@
 """Benchmark decontamination through a positional inverted index of the training texts.
 
-Each benchmark window is looked up under its rarest term.  A posting of that
-term keeps its position and the words around it, so the positions of the
-window's other terms, adjusted by their offsets, are intersected in place.
+Each benchmark window is looked up by its two rarest terms.  Their postings,
+moved back by the term's offset in the window, say where the window would
+start; where both lists agree, the other words are compared.
 """
 
 from __future__ import annotations
@@ -41,16 +41,41 @@ def term_counts(docs: DataFrame, vocabulary: DataFrame, text_col: str = "text")
         "term").agg(F.count(F.lit(1)).alias("n"))
 
 
-def postings(docs: DataFrame, vocabulary: DataFrame, reach: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The inverted index: every position (from 0) of a vocabulary ``term``, with ``reach`` words on either side.
+def postings(docs: DataFrame, vocabulary: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The inverted index: every ``position`` (from 0) of a vocabulary ``term`` in a document."""
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
+                       F.posexplode(terms(F.col(text_col))).alias("position", "term")).join(broadcast_if_small(vocabulary), "term")
 
-    ``first`` is the position at which these words begin.
+
+def rarest_terms(docs: DataFrame, windows: DataFrame, text_col: str = "text") -> DataFrame:
+    """The two rarest terms of each ``window`` among those that the texts have: ``term``, ``offset`` and ``rank``.
+
+    A window of several words has no row if the texts have fewer than two of
+    them.
+    """
+    at = windows.select("window", F.size("words").alias("n_words"), F.posexplode("words").alias("offset", "term"))
+    counts = stored(term_counts(docs, stored(at.select("term").distinct(), "test-vocabulary"), text_col), "test-term-counts")
+    by_rarity = Window.partitionBy("window").orderBy("n", "offset")
+    return at.join(broadcast_if_small(counts), "term").select(
+        "window", "n_words", "term", "offset", F.row_number().over(by_rarity).alias("rank"),
+        F.count(F.lit(1)).over(Window.partitionBy("window")).alias("known")).filter(
+        (F.col("known") >= F.least("n_words", F.lit(2))) & (F.col("rank") <= 2)).drop("known")
+
+
+def intersected(index: DataFrame, lookup: DataFrame, slop: int) -> DataFrame:
+    """Where windows may stand: ``start`` of every place at which their two rarest terms are ``slop`` words off at most.
+
+    ``aligned`` marks those at which both terms have their exact place.
     """
-    tokens = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), terms(F.col(text_col)).alias("tokens"))
-    return tokens.select("id", "text_hash", "tokens", F.posexplode("tokens").alias("position", "term")).join(
-        broadcast_if_small(vocabulary), "term").withColumn("first", F.greatest(F.col("position") - reach, F.lit(0))).select(
-        "term", "id", "text_hash", "position", "first",
-        F.slice("tokens", F.col("first") + 1, F.col("position") + reach + 1 - F.col("first")).alias("around"))
+    starts = index.join(broadcast_if_small(lookup), "term").withColumn("start", F.col("position") - F.col("offset"))
+    lists = starts.groupBy("id", "text_hash", "window").agg(
+        F.first("n_words").alias("n_words"), F.collect_set(F.when(F.col("rank") == 1, F.col("start"))).alias("rarest"),
+        F.collect_set(F.when(F.col("rank") == 2, F.col("start"))).alias("second"))
+    second = F.when(F.col("n_words") == 1, F.col("rarest")).otherwise(F.col("second"))
+    around = F.flatten(F.transform(second, lambda s: F.sequence(s - slop, s + slop)))
+    return lists.filter((F.size("rarest") > 0) & (F.size(second) > 0)).select(
+        "id", "text_hash", "window", "n_words", second.alias("second"), F.explode(F.array_intersect("rarest", around)).alias("start")).select(
+        "id", "text_hash", "window", "n_words", "start", F.array_contains("second", F.col("start")).alias("aligned"))
 
 
 def find_passages(docs: DataFrame, tests: DataFrame, window: int = 13, slop: int = 4,
@@ -61,30 +86,30 @@ def find_passages(docs: DataFrame, tests: DataFrame, window: int = 13, slop: int
     words, from 0), ``n_words`` of the window, its ``items``, and ``exact``.
     An exact match is the whole phrase.  Otherwise the two rarest terms of
     the window, among those that the training texts have, stand within
-    ``slop`` words of their relative position.  A window of several words is
-    dropped at once if the texts have fewer than two of them.
+    ``slop`` words of their relative position.
     """
-    windows = stored(test_windows(tests, window, text_col=text_col), "test-windows")
-    vocabulary = stored(windows.select(F.explode("words").alias("term")).distinct(), "test-vocabulary")
-    counts = stored(term_counts(docs, vocabulary, text_col), "test-term-counts")
-    by_rarity = Window.partitionBy("words").orderBy(F.col("n").asc_nulls_last(), "offset")
-    ranked = windows.select("words", "items", F.posexplode("words").alias("offset", "term")).join(
-        broadcast_if_small(counts), "term", "left").select(
-        "*", F.row_number().over(by_rarity).alias("rank"), F.count("n").over(Window.partitionBy("words")).alias("known"))
-    lookup = stored(ranked.filter((F.col("known") >= F.least(F.size("words"), F.lit(2))) & (F.col("rank") <= 2)).groupBy("words").agg(
-        F.first("items").alias("items"), F.min(F.struct("rank", "term", "offset")).alias("rarest"),
-        F.max(F.struct("rank", "term", "offset")).alias("second")).select(
-        F.col("rarest.term").alias("term"), F.col("rarest.offset").alias("offset"), "second", "words", "items"), "test-lookup")
-    index = stored(postings(docs, lookup.select("term").distinct(), window - 1 + slop, id_col, text_col), "postings")
-    met = index.join(broadcast_if_small(lookup), "term").withColumn("start", F.col("position") - F.col("offset"))
-    inside = F.col("start") - F.col("first")
-    exact = (F.col("start") >= 0) & (F.slice("around", F.greatest(inside, F.lit(0)) + 1, F.size("words")) == F.col("words"))
-    expected = inside + F.col("second.offset") + 1
-    lowest = F.greatest(expected - slop, F.lit(1))
-    near = (expected + slop >= 1) & F.array_contains(
-        F.slice("around", lowest, F.greatest(expected + slop + 1 - lowest, F.lit(0))), F.col("second.term"))
-    return met.select("id", "text_hash", "start", F.size("words").alias("n_words"), "items", exact.alias("exact"),
-                      near.alias("near")).filter("exact OR near").drop("near")
+    windows = stored(test_windows(tests, window, text_col=text_col).withColumn("window", F.monotonically_increasing_id()), "test-windows")
+    lookup = stored(rarest_terms(docs, windows, text_col), "test-lookup")
+    index = postings(docs, lookup.select("term").distinct(), id_col, text_col)
+    places = stored(intersected(index, lookup, slop), "window-places")
+    # Only texts with an aligned place are read again, to compare the words there.
+    asked = stored(places.filter("aligned").groupBy("id", "text_hash").agg(
+        F.collect_list(F.struct("window", "start", "n_words")).alias("places")), "aligned-places")
+    texts = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_hash"), F.col(text_col).alias("_text"))
+    read = texts.join(broadcast_if_small(asked), F.col("_id").eqNullSafe(F.col("id")) & (F.col("_hash") == F.col("text_hash"))).select(
+        "id", "text_hash", terms(F.col("_text")).alias("tokens"), "places")
+    phrases = F.transform("places", lambda p: F.struct(
+        p["window"].alias("window"), p["start"].alias("start"),
+        F.when(p["start"] >= 0, F.slice("tokens", F.greatest(p["start"], F.lit(0)) + 1, p["n_words"])).alias("phrase")))
+    exact = read.select("id", "text_hash", F.inline(phrases)).join(
+        broadcast_if_small(windows.select("window", "words")), "window").filter(F.col("phrase") == F.col("words")).select(
+        F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("window").alias("_window"), F.col("start").alias("_start")).distinct()
+    exact = stored(exact, "exact-places")
+    same = (F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")) & (F.col("window") == F.col("_window"))
+            & (F.col("start") == F.col("_start")))
+    return places.join(broadcast_if_small(exact), same, "left").join(
+        broadcast_if_small(windows.select("window", "items")), "window").select(
+        "id", "text_hash", "start", "n_words", "items", F.col("_start").isNotNull().alias("exact"))
 
 
 def contamination(docs: DataFrame, tests: DataFrame, window: int = 13, id_col: str = "doc_id",

@@ -266,6 +266,32 @@ def test_contamination(spark, odd, empty):
     assert contamination.with_hits(docs, tests.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_contamination_equals_a_direct_search(spark):
+    draw = random.Random(72)
+    text = lambda n: " ".join(draw.choice("abcd") for _ in range(n))
+    tests = [(i, text(n)) for i, n in enumerate([1, 2, 3, 5, 13, 14, 15, 20, 20])]
+    texts = [text(draw.randrange(60)) for _ in range(60)] + [f"{text(5)} {t} {text(5)}" for _, t in tests]
+    docs = [(i if i % 7 else None, t) for i, t in enumerate(texts)]
+    found = contamination.with_hits(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                                    spark.createDataFrame(tests, "item_id bigint, text string")).collect()
+
+    def expected(words):
+        hit, items = set(), set()
+        for i, test in tests:
+            test = test.split()
+            for a in range(max(1, len(test) - 12)):
+                part = test[a:a + 13]
+                for start in range(len(words) - len(part) + 1):
+                    if words[start:start + len(part)] == part:
+                        hit.update(range(start, start + len(part)))
+                        items.add(str(i))
+        return len(words), len(hit), sorted(items)
+
+    assert len(found) == len(docs)
+    for r in found:
+        assert (r["n_words"], r["n_hit"], sorted(r["items"])) == expected((r["row"]["text"] or "").split())
+
+
 def test_a_copied_item_with_its_unusual_word_replaced_is_near(spark):
     words = made_up(71, 13).split()
     tests = spark.createDataFrame([(1, " ".join([*words[:6], "unheard", *words[7:]]))], "item_id bigint, text string")
