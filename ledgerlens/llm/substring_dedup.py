@@ -5,8 +5,8 @@ gram has the smallest hash.  Equal windows have equal anchors, so stretches of
 windows with a common anchor are dealt to shards by the anchor's hash, and all
 occurrences of a string meet in one shard.  There a suffix array, built by
 induced sorting, and its common prefixes show which windows are equal.
-Stretches that repeat whole within a task are settled before they are sent,
-which keeps passages that many documents share from filling one shard.
+Stretches that repeat whole within a task are settled before they are sent:
+of a passage that many documents share, a shard gets about one copy a task.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.suffixes import common_prefixes, suffix_array
 from ledgerlens.llm.text import read_documents, text_udf
-from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.joins import BROADCAST_MAX_BYTES
 from ledgerlens.session import stored
 
 GRAM = 24
@@ -98,7 +98,12 @@ class _Spans:
 
 
 def _deal(length: int, shards: int, batch_bytes: int):
-    """A task's texts as parcels for the shards; stretches met before in the batch become settled ranges."""
+    """A task's texts as parcels for the shards; stretches met before become settled ranges.
+
+    Those that repeat within a batch of texts are remembered for the next one,
+    so what a task remembers never exceeds two batches.
+    """
+    known: dict[bytes, tuple[int, int, int]] = {}
 
     def parcels(texts: list[tuple[int, int, bytes]]) -> Iterator[dict]:
         texts.sort(key=lambda t: t[:2])
@@ -107,20 +112,28 @@ def _deal(length: int, shards: int, batch_bytes: int):
         joined = b"".join(t[2] for t in texts)
         if len(joined) < length:
             return
-        offsets, seen, settled = first.tolist(), {}, _Spans()
+        offsets, seen, settled, again = first.tolist(), dict(known), _Spans(), set()
         strings: dict[int, list] = {}
         numbers: dict[int, list] = {}
         for anchor, i, begin, end in _stretches(np.frombuffer(joined, np.uint8), first, length):
             content = joined[begin:end]
             key, text_hash, _ = texts[i]
             start = begin - offsets[i]
-            if seen.setdefault(content, (key, start)) < (key, start):
-                settled.add(key, text_hash, start, start + len(content))
-                continue
+            earlier = seen.get(content)
+            if earlier is not None:
+                again.add(content)
+                if earlier[:2] < (key, start):
+                    settled.add(key, text_hash, start, start + len(content))
+                    continue
+                if earlier == (key, start, text_hash):
+                    continue  # a repeated row, which shares the ranges of the first
+            seen[content] = key, start, text_hash
             # Within its shard, 24 bits tell anchors apart well enough: a false match costs time only.
             shard, anchor = anchor % shards, anchor // shards % 2 ** 24
             strings.setdefault(shard, []).append(content)
             numbers.setdefault(shard, []).append((anchor, key, text_hash, start, len(content)))
+        known.clear()
+        known.update((content, seen[content]) for content in again)
         for shard, found in strings.items():
             yield {"shard": shard, "strings": zstandard.compress(b"".join(found), 3), "numbers": _pack_numbers(numbers[shard])}
         if settled.rows:
@@ -252,13 +265,24 @@ def remove_ranges(text: Column, ranges: Column) -> Column:
     return text_udf(start, CLEANED)(F.struct(text.cast("binary").alias("text"), ranges.alias("ranges")))
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
-    """``doc_id`` and what is left of every text without bytes covered by strings that start earlier."""
+def _broadcast_within(ranges: DataFrame, max_bytes: int) -> DataFrame:
+    """``broadcast(ranges)`` if its rows, with all their ranges, take at most ``max_bytes`` of memory, else ``ranges``."""
+    # A row takes about 96 bytes, and each of its ranges 32.
+    size = ranges.agg(F.sum(96 + 32 * F.size("ranges"))).first()[0] or 0
+    return F.broadcast(ranges) if size <= max_bytes else ranges
+
+
+def remove_repeats(docs: DataFrame, length: int = 100, max_broadcast: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``doc_id`` and what is left of every text without bytes covered by strings that start earlier.
+
+    Texts are shuffled to meet their ranges only if these take more than
+    ``max_broadcast`` bytes of memory.
+    """
     ranges = stored(repeated_ranges(docs, length).groupBy("id", "text_hash").agg(
         F.collect_list(F.struct("start", "stop")).alias("ranges")), "repeated-ranges")
     rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-2 ** 63)).cast("bigint").alias("key"),
                        F.hash("text").cast("bigint").alias("hash"))
-    joined = rows.join(broadcast_if_small(ranges), (F.col("key") == F.col("id")) & (F.col("hash") == F.col("text_hash")), "left")
+    joined = rows.join(_broadcast_within(ranges, max_broadcast), (F.col("key") == F.col("id")) & (F.col("hash") == F.col("text_hash")), "left")
     return joined.select("doc_id", remove_ranges(F.col("text"), F.col("ranges")).alias("clean")).select("doc_id", "clean.*")
 
 

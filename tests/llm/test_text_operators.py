@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -119,12 +120,41 @@ def test_repeated_substrings(spark, odd, empty):
                 gone.update(range(i, i + 100))
             seen.add(data[i:i + 100])
         expected[r["doc_id"]] = bytes(b for i, b in enumerate(data) if i not in gone)
-    found = substring_dedup.remove_repeats(rows).collect()
-    assert len(found) == rows.count()
-    assert {r["doc_id"]: bytes(r["kept"]) for r in found} == expected
+    for broadcast in (0, 1 << 20):
+        found = substring_dedup.remove_repeats(rows, max_broadcast=broadcast).collect()
+        assert len(found) == rows.count()
+        assert {r["doc_id"]: bytes(r["kept"]) for r in found} == expected
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_repeats_do_not_depend_on_shards_and_batches(spark):
+    passage, draw = made_up(80, 80), random.Random(81)
+    texts = [f"{made_up(100 + i, 30)} {passage[draw.randrange(200):]} {made_up(200 + i % 9, 25)}" for i in range(60)]
+    # Larger ids come first, and every tenth row twice.
+    rows = [(i, t) for i, t in reversed(list(enumerate(texts))) for _ in range(1 + (i % 10 == 0))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+
+    def covered(**sizes):
+        return {(r["id"], b) for r in substring_dedup.repeated_ranges(docs, **sizes).collect() for b in range(r["start"], r["stop"])}
+
+    seen, expected = set(), set()
+    for i, t in enumerate(texts):
+        for a in range(len(t) - 99):
+            if t[a:a + 100] in seen:
+                expected.update((i, b) for b in range(a, a + 100))
+            seen.add(t[a:a + 100])
+    assert expected and covered() == covered(shard_bytes=5000, batch_bytes=3000) == expected
+
+
+def test_a_task_sends_a_shared_passage_once(spark):
+    passage = made_up(82, 100)
+    docs = [{"id": i, "text_hash": i, "text": f"{made_up(300 + i, 10)} {passage}".encode()} for i in range(200)]
+    batches = pa.Table.from_pylist(docs).to_batches(max_chunksize=10)
+    sent = [p for b in substring_dedup._deal(100, 1, 3000)(iter(batches)) for p in b.to_pylist() if p["strings"]]
+    strings = b"".join(zstandard.decompress(p["strings"]) for p in sent)
+    assert strings.count(passage[300:360].encode()) < 10
+
+
 def test_tokens_equal_the_tokenizer_and_decode_to_the_text(spark, odd, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)
     tokenizer = Tokenizer.from_file(path)
