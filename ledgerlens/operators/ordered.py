@@ -90,6 +90,15 @@ def _range_slices(df: DataFrame, order: Sequence[str], n_slices: int | None) ->
     return df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
 
 
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """``sliced`` with each slice in a task of its own, for windows partitioned by ``_slice``.
+
+    Hashing the slice numbers would put several slices into one task, more of
+    them the more slices there are.
+    """
+    return sliced.repartitionById(sliced.rdd.getNumPartitions(), "_slice")
+
+
 def number_rows(df: DataFrame, key: str, order: Sequence[str], number_col: str, n_slices: int | None = None) -> DataFrame:
     """Rows numbered 1, 2, ... within each ``key`` by ``order`` (nulls first), without gathering a key in one task.
 
@@ -110,11 +119,12 @@ def number_rows(df: DataFrame, key: str, order: Sequence[str], number_col: str,
         number_col, F.col("_number") + F.coalesce("_before", F.lit(0))).drop("_slice", "_number", "_before", "_in", "_of")
 
 
-SLICE_BYTES = 128 * 1024 * 1024
+# Compressed columns take ten to fifteen times as much memory once a task sorts them as rows.
+SLICE_BYTES = 16 * 1024 * 1024
 
 
 def slice_count(df: DataFrame) -> int:
-    """About one slice per 128 MB of estimated input, and at least one per core."""
+    """About one slice per 16 MB of estimated input, and at least one per core."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(df)
     if size is None:
@@ -134,7 +144,7 @@ def sequence_gaps(df: DataFrame, column: str, n_slices: int | None = None) -> Da
     values = df.select(F.col(column).alias("v")).filter(F.col("v").isNotNull()).distinct()
     sliced = _range_slices(values, ["v"], n_slices)
     w = Window.partitionBy("_slice").orderBy("v")
-    inner = sliced.withColumn("a", F.lag("v").over(w)).select("a", F.col("v").alias("b"))
+    inner = _one_task_per_slice(sliced).withColumn("a", F.lag("v").over(w)).select("a", F.col("v").alias("b"))
     bounds = sliced.groupBy("_slice").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     across = bounds.withColumn("a", F.lag("hi").over(Window.orderBy("_slice"))).select(
         "a", F.col("lo").alias("b"))
@@ -173,8 +183,7 @@ def monetary_unit_sample(df: DataFrame, value: str, order: Sequence[str], n: int
         F.sum("_slice_total").over(Window.partitionBy()).alias("_total"),
     )
     w = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # As many tasks as slices, so that no task sorts several of them.
-    running = sliced.repartition(sliced.rdd.getNumPartitions(), "_slice").withColumn("_run", F.sum("_cents").over(w))
+    running = _one_task_per_slice(sliced).withColumn("_run", F.sum("_cents").over(w))
     # ``offsets`` has one row per slice (the number of slices is fixed above),
     # so broadcasting it is bounded whatever the data size.
     joined = running.join(F.broadcast(offsets), "_slice")

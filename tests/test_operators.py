@@ -157,6 +157,14 @@ def test_monetary_unit_sample_matches_brute_force(spark, seed):
     assert all(i in got for i, a in enumerate(amounts) if abs(a) >= interval)
 
 
+def test_monetary_unit_sample_sorts_one_slice_in_a_task(spark):
+    # Equal amounts and as many points as rows: every row is selected, so the result shows where each was sorted.
+    rows = spark.range(1200).select(F.col("id").alias("k"), F.lit(Decimal("5.00")).cast("decimal(18,2)").alias("amount"))
+    sample = ordered.monetary_unit_sample(rows, "amount", ["k"], n=1200, n_slices=12)
+    sizes = [r["count"] for r in sample.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1200 and len(sizes) == 12 and max(sizes) < 200
+
+
 def test_number_copies_counts_every_copy_even_in_chunks(spark):
     rows = [("x", 1)] * 10 + [("y", 2)] * 2 + [("z", None)]
     df = spark.createDataFrame(rows, "a string, b int")

@@ -33,6 +33,13 @@ def test_slices_follow_the_size(spark, monkeypatch):
     assert ordered.slice_count(spark.range(1)) == 10_000
 
 
+def test_slices_of_a_compressed_table_fit_in_a_task(spark, monkeypatch):
+    # A ledger line takes about 20 bytes in Parquet and 250 in a sort.
+    lines = 100_000_000
+    monkeypatch.setattr(ordered, "estimated_bytes", lambda df: 20 * lines)
+    assert 250 * lines / ordered.slice_count(spark.range(1)) < 300e6
+
+
 def test_risk_stays_within_its_range_for_any_weights(spark):
     lines = spark.createDataFrame([("a", 1), ("a", -1)], "account string, amount int")
     scored = score_ledger(lines, [Rule("negative", F.col("amount") < 0, 300), Rule("never", F.lit(False), 100)])
