@@ -9,6 +9,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.schemas import DELIVERED_LEDGER_FILE, JOURNAL_LINES
 from ledgerlens.sources.csv import read_csv_text, read_csv_typed, write_csv, write_single_gzip_csv
@@ -34,6 +35,18 @@ def test_csv_round_trip_is_lossless(spark):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
 
+def test_one_large_partition_is_written_as_several_files(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.range(600_000).coalesce(1)
+    write_csv(rows, f"{root}/out")
+    back = read_csv_typed(spark, f"{root}/out", rows.schema)
+    sizes = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert sorted(sizes) == [100_000, 250_000, 250_000]
+    assert back.agg(F.sum("id"), F.count_distinct("id")).first() == (600_000 * 599_999 // 2, 600_000)
+    write_single_gzip_csv(rows, f"{root}/one.csv.gz", f"{root}/staging")
+    assert read_csv_typed(spark, f"{root}/one.csv.gz", rows.schema).count() == 600_000
+
+
 def test_text_read_keeps_codes_and_markers(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
     write_csv(_lines(spark), path)
